@@ -52,7 +52,7 @@ def parse_event_time(c: Column | str) -> Column:
 def parse_date(c: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     """The date that text denotes under ``pattern``; empty or impossible dates give null."""
     text = _col(c)
-    parsed = F.try_to_date(text, F.lit(pattern))
+    parsed = F.try_to_date(text, pattern)
     if pattern == "yyyy-MM-dd":
         return F.when(text.rlike(ISO_DATE_PATTERN), parsed)
     return parsed
