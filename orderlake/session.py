@@ -20,9 +20,9 @@ RUNTIME_OPTIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    # Dynamic overwrite replaces only the partitions a write touches, so a
-    # retried version of a change table never duplicates that version.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Datetime text that the pattern parser cannot read becomes null instead
+    # of raising an error that asks which parser to use.
+    "spark.sql.legacy.timeParserPolicy": "CORRECTED",
 }
 
 
