@@ -630,3 +630,12 @@ def distinct_user_products(spark: SparkSession, folder: str) -> DataFrame:
 DISTINCT_USER_PRODUCTS_SQL = """
 SELECT DISTINCT user_id, product_id FROM order_events
 """
+
+
+def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of a delayed delivery for each order created from 2024-11-01, learned from earlier orders."""
+    from orderlake.operators.delay_model import delivery_examples, score_delays
+
+    events = ev.unique_typed_events(_events(spark, folder))
+    catalog = type_products(read_lake_table(spark, folder, "product_catalog"))
+    return score_delays(delivery_examples(events, catalog))
