@@ -74,3 +74,16 @@ def test_append_survives_a_dropped_catalog_entry(spark, scratch):
     append_table(df, "append_probe_log", path)
     assert spark.table("append_probe_log").count() == 4
     spark.sql("DROP TABLE append_probe_log")
+
+
+def test_jdbc_range_read_needs_all_four_settings(spark):
+    import pytest
+
+    from orderlake.sources.jdbc import jdbc_options, read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none://unused", "products", num_partitions=8)
+    # Made-up credentials; no connection is opened.
+    options = jdbc_options("jdbc:none://unused", {"user": "reader", "password": "not-a-secret"}, fetchsize=10000)
+    assert options == {"url": "jdbc:none://unused", "user": "reader", "password": "not-a-secret",
+                       "fetchsize": "10000"}
