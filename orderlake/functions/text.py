@@ -53,3 +53,14 @@ def name_key(c: Column | str) -> Column:
     """Name compared ignoring case and surrounding spaces; empty names give null."""
     key = F.lower(F.trim(_col(c)))
     return F.when(key != "", key)
+
+
+def cast_columns(df, types: dict[str, str], strict: bool = True):
+    """Cast named columns to Spark types; with ``strict`` off, text that does not fit becomes null.
+
+    Strict casts follow the session's ANSI setting, under which bad text
+    raises an error; non-strict casts use ``try_cast``.
+    """
+    return df.withColumns(
+        {name: (F.col(name).cast(t) if strict else F.col(name).try_cast(t)) for name, t in types.items()}
+    )

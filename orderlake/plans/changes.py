@@ -43,7 +43,8 @@ def changes_between_versions(spark: SparkSession, folder: str, start: int = 5, e
 
 
 CHANGES_BETWEEN_VERSIONS_SQL = """
-SELECT * FROM order_changes WHERE _commit_version BETWEEN 5 AND 12
+SELECT * REPLACE (timezone('UTC', _commit_timestamp) AS _commit_timestamp)
+FROM order_changes WHERE _commit_version BETWEEN 5 AND 12
 """
 
 
@@ -101,7 +102,7 @@ def latest_change_per_country(spark: SparkSession, folder: str, start: int = 2,
 LATEST_CHANGE_PER_COUNTRY_SQL = """
 WITH kept AS (SELECT * FROM order_changes
               WHERE _commit_version BETWEEN 2 AND 25 AND _change_type <> 'update_preimage')
-SELECT k.* FROM kept k
+SELECT k.* REPLACE (timezone('UTC', k._commit_timestamp) AS _commit_timestamp) FROM kept k
 JOIN (SELECT country, MAX(_commit_version) AS top FROM kept GROUP BY country) t
   ON k.country IS NOT DISTINCT FROM t.country AND k._commit_version = t.top
 """

@@ -88,7 +88,7 @@ def event_dedup_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 EVENT_DEDUP_SILVER_SQL = """
-SELECT * EXCLUDE (copy_rank) FROM (
+SELECT * EXCLUDE (copy_rank) REPLACE (timezone('UTC', ingested_at) AS ingested_at) FROM (
   SELECT *, COUNT(*) OVER (PARTITION BY event_id) AS copies,
          row_number() OVER (PARTITION BY event_id
            ORDER BY ingested_at ASC NULLS LAST, source_file ASC NULLS LAST, user_id ASC NULLS FIRST,

@@ -137,3 +137,28 @@ def test_integer_text_is_strict(spark):
     nums = [r[0] for r in df.select(number_or_null("t")).collect()]
     assert ints == [5, None, None, None, -3]
     assert nums == [5.0, 5.0, None, None, -3.0]
+
+
+def test_new_keys_equal_not_exists(spark, sf001):
+    from orderlake.operators.incremental import append_new_by_key, type_batches
+    from orderlake.sources.lake import read_lake_table, register
+
+    base = read_lake_table(spark, sf001, "silver_orders")
+    batch = type_batches(read_lake_table(spark, sf001, "order_batches")).drop("exported_at", "exported_epoch")
+    by_join = append_new_by_key(base, batch)
+    register(base, "base_lines")
+    register(batch, "batch_lines")
+    by_sql = spark.sql(
+        "SELECT * FROM batch_lines b WHERE NOT EXISTS (SELECT 1 FROM base_lines s "
+        "WHERE s.order_number = b.order_number AND s.product_id = b.product_id)"
+    )
+    assert by_join.exceptAll(by_sql).count() == 0 and by_sql.exceptAll(by_join).count() == 0
+
+
+def test_casts_strict_and_lenient(spark):
+    from orderlake.functions.text import cast_columns
+
+    df = spark.createDataFrame([("5",), ("5.0",)], "q string")
+    assert [r.q for r in cast_columns(df, {"q": "int"}, strict=False).collect()] == [5, None]
+    with pytest.raises(Exception):
+        cast_columns(df, {"q": "int"}, strict=True).collect()
