@@ -218,10 +218,26 @@ def apply_changes(
     decisive rows that are not deletes are added back. Rows whose key has a
     null part never match and stay.
     """
-    decided = decisive_changes(changes, keys)
+    return apply_decided(snapshot, decisive_changes(changes, keys), keys, shape)
+
+
+def apply_decided(
+    snapshot: DataFrame,
+    decided: DataFrame,
+    keys=ORDER_LINE_KEY,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Apply already decided change rows (one per key, from :func:`decisive_changes`) to a snapshot.
+
+    The decided keys of an incremental step are usually far fewer than the
+    snapshot rows; when Catalyst estimates them small they are broadcast,
+    so the snapshot is filtered where it is read and never shuffled.
+    """
+    from orderlake.operators.joins import lookup_join
+
     key_cols = decided.select(*[F.col(k).alias(f"_d_{k}") for k in keys])
     cond = [snapshot[k] == key_cols[f"_d_{k}"] for k in keys]
-    kept = snapshot.join(key_cols, cond, "left_anti")
+    kept = lookup_join(snapshot, key_cols, cond, "left_anti")
     survivors = decided.filter(F.col("_change_type") != "delete")
     reshaped = shape(survivors) if shape else survivors.select(*snapshot.columns)
     return kept.unionByName(reshaped.select(*snapshot.columns))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import changes as cdc
 from orderlake.operators.gold import GOLD_COLUMNS, gold_orders
 from orderlake.operators.incremental import type_batches
-from orderlake.operators.joins import new_keys
+from orderlake.operators.joins import lookup_join, new_keys
 from orderlake.session import run_folder
 from orderlake.sinks.tables import write_parquet
 from orderlake.sources.lake import read_lake_table
@@ -187,10 +187,11 @@ def gold_sync_stepwise(spark: SparkSession, folder: str) -> DataFrame:
 def apply_stepwise(spark: SparkSession, state: str, log: DataFrame) -> DataFrame:
     """Apply each version above the stored mark alone, in order, storing a mark and report per version.
 
-    The loop runs over version numbers only; every step is three
-    distributed jobs: the report aggregate, the write of the new gold
-    version and the append of its mark, which carries the report. A stopped
-    run resumes after its last stored mark.
+    The loop runs over version numbers only; every step is a few
+    distributed jobs: the report aggregate and the write of the new gold
+    version, both from the version's decisive rows, then the append of the
+    mark, which carries the report. A stopped run resumes after its last
+    stored mark.
     """
     marks = f"{state}/marks"
     version, table_path = cdc.read_mark(spark, marks)
@@ -201,8 +202,9 @@ def apply_stepwise(spark: SparkSession, state: str, log: DataFrame) -> DataFrame
     for step_version in versions:
         before = spark.read.parquet(table_path)
         step = cdc.changes_between(log, step_version, step_version)
-        stats = step_report(before, step, gold_rows)
-        merged = cdc.apply_changes(before, step, cdc.ORDER_LINE_KEY, gold_orders)
+        decided = cdc.decisive_changes(step, cdc.ORDER_LINE_KEY)
+        stats = step_report(before, decided, gold_rows)
+        merged = cdc.apply_decided(before, decided, cdc.ORDER_LINE_KEY, gold_orders)
         table_path = f"{state}/tables/v{int(step_version):09d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(table_path)
         cdc.store_mark(spark, marks, int(step_version), table_path, stats)
@@ -213,7 +215,7 @@ def apply_stepwise(spark: SparkSession, state: str, log: DataFrame) -> DataFrame
     )
 
 
-def step_report(before: DataFrame, step: DataFrame, rows_before: int) -> dict:
+def step_report(before: DataFrame, decided: DataFrame, rows_before: int) -> dict:
     """Keys one version inserts, updates and deletes in gold, and gold's size after it.
 
     A key is updated when it is present before and after and its row is
@@ -221,12 +223,11 @@ def step_report(before: DataFrame, step: DataFrame, rows_before: int) -> dict:
     follows from the rows each decided key had and gets.
     """
     keys = list(cdc.ORDER_LINE_KEY)
-    decided = cdc.decisive_changes(step, cdc.ORDER_LINE_KEY)
     new_rows = gold_orders(decided.filter(F.col("_change_type") != "delete")).select(
         *keys, F.struct(*GOLD_COLUMNS).alias("_new")
     )
     old = (
-        before.join(decided.select(*keys), keys, "left_semi")
+        lookup_join(before, decided.select(*keys), keys, "left_semi")
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_old_rows"),
@@ -234,7 +235,7 @@ def step_report(before: DataFrame, step: DataFrame, rows_before: int) -> dict:
             F.max(F.struct(*GOLD_COLUMNS)).alias("_old_max"),
         )
     )
-    joined = decided.select(*keys, "_change_type").join(old, keys, "left").join(new_rows, keys, "left")
+    joined = lookup_join(decided.select(*keys, "_change_type"), old, keys, "left").join(new_rows, keys, "left")
     present_before = F.col("_old_rows").isNotNull()
     kind = F.col("_change_type")
     same_row = (F.col("_old_rows") == 1) & (F.col("_old_min") == F.col("_new")) & (F.col("_old_max") == F.col("_new"))
