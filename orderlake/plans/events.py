@@ -16,6 +16,9 @@ from orderlake.operators import events as ev
 from orderlake.operators.catalog import matched_categories, type_products
 from orderlake.operators.filters import where_equal
 from orderlake.operators.joins import lookup_join
+from orderlake.session import run_folder
+from orderlake.sinks.files import write_jsonl
+from orderlake.sources.files import read_jsonl
 from orderlake.sources.lake import read_lake_table
 
 # DuckDB text of the event typing and copy selection, shared by the reference SQL below.
@@ -638,3 +641,22 @@ def delivery_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     events = ev.unique_typed_events(_events(spark, folder))
     catalog = type_products(read_lake_table(spark, folder, "product_catalog"))
     return score_delays(delivery_examples(events, catalog))
+
+
+def order_events_jsonl_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the events as JSON Lines to a new folder and read them back with the table's schema.
+
+    Null fields are left out of their objects and ``ingested_at`` is written
+    in UTC with six fraction digits, so the files read back to the same rows.
+    Each task writes its own files; an append to the folder adds files and
+    leaves earlier ones as they are.
+    """
+    events = _events(spark, folder)
+    target = f"{run_folder(spark, 'jsonl-export')}/order_events"
+    write_jsonl(events, target, mode="append")
+    return read_jsonl(spark, target, events.schema)
+
+
+ORDER_EVENTS_JSONL_EXPORT_SQL = """
+SELECT * FROM order_events
+"""

@@ -31,6 +31,7 @@ CASES = [
     (jobs.event_timestamp_split, jobs.EVENT_TIMESTAMP_SPLIT_SQL),
     (jobs.events_type_region_equal, jobs.EVENTS_TYPE_REGION_EQUAL_SQL),
     (jobs.distinct_user_products, jobs.DISTINCT_USER_PRODUCTS_SQL),
+    (jobs.order_events_jsonl_export, jobs.ORDER_EVENTS_JSONL_EXPORT_SQL),
 ]
 
 
@@ -53,3 +54,38 @@ def test_only_late_keeps_late_rows(spark, sf001):
     statuses = {r.delivery_status for r in late.select("delivery_status").distinct().collect()}
     assert statuses == {"late"}
     assert late.filter("is_delayed IS NOT TRUE").count() == 0
+
+
+def test_jsonl_lines_leave_out_nulls_and_appends_add_files(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from orderlake.sinks.files import write_jsonl
+    from orderlake.sources.files import read_jsonl
+
+    utc = dt.timezone.utc
+    # Made-up events: a null field, empty text, quotes and a line break, whole and fractional seconds.
+    rows = [
+        ("e1", None, "", 'say "hi"\nthere', dt.datetime(2024, 1, 2, 3, 4, 5, 123456, tzinfo=utc)),
+        ("e2", "ORDER_CREATED", "SP", "ção", dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=utc)),
+        ("e2", "ORDER_CREATED", "SP", "ção", dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=utc)),
+    ]
+    schema = "event_id string, event_type string, region string, note string, ingested_at timestamp"
+    df = spark.createDataFrame(rows, schema)
+    target = str(tmp_path / "events")
+    write_jsonl(df.coalesce(1), target)
+    first = {p.name: p.read_bytes() for p in (tmp_path / "events").glob("part-*")}
+    lines = [json.loads(line) for b in first.values() for line in b.decode("utf-8").splitlines()]
+    assert "event_type" not in lines[0]
+    assert lines[0]["region"] == ""
+    assert lines[0]["ingested_at"] == "2024-01-02T03:04:05.123456Z"
+    assert lines[1]["ingested_at"] == "2024-01-02T03:04:05.000000Z"
+
+    back = read_jsonl(spark, target, df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+    write_jsonl(df.coalesce(1), target)
+    after = {p.name: p.read_bytes() for p in (tmp_path / "events").glob("part-*")}
+    assert all(after[name] == data for name, data in first.items())
+    assert len(after) == 2 * len(first)
+    assert read_jsonl(spark, target, df.schema).count() == 2 * len(rows)
