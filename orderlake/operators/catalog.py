@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import name_key, number_or_null
+from orderlake.operators.joins import lookup_join
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "price")
 
@@ -20,8 +21,9 @@ def type_products(raw: DataFrame) -> DataFrame:
 def matched_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with the category row whose name equals their category, trimmed and ignoring case.
 
-    The category table is a small reference table and is broadcast; an
-    unmatched or null category gives nulls in the category columns.
+    The category table is a small reference table and is broadcast while
+    Catalyst estimates it below the broadcast limit; an unmatched or null
+    category gives nulls in the category columns.
     """
     cats = categories.select(
         F.lower(F.col("category_name")).alias("_category_key"),
@@ -30,7 +32,7 @@ def matched_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
         "parent_name",
     )
     keyed = products.withColumn("_category_key", F.lower(F.trim("category")))
-    return keyed.join(F.broadcast(cats), "_category_key", "left").drop("_category_key")
+    return lookup_join(keyed, cats, "_category_key", "left").drop("_category_key")
 
 
 def category_summary(products: DataFrame, categories: DataFrame) -> DataFrame:

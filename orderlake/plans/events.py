@@ -393,6 +393,64 @@ def sales(raw_events: DataFrame) -> DataFrame:
     return delivered.join(returned, delivered["order_id"] == returned["order_id"], "left_anti")
 
 
+def delay_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, delayed ones and their share per product, with the product's category.
+
+    Shows which products drive delivery delays and on how many orders each
+    share rests. Deliveries are counted per (product, order) in one
+    expand-and-aggregate, so a product holding a large share of the events
+    is spread over many tasks. The category is joined to the per-product
+    result, which is far smaller than the events; a product listed more
+    than once in the catalog takes its smallest matched category name.
+    """
+    events = ev.unique_typed_events(_events(spark, folder))
+    delivered = events.filter(
+        (F.col("event_type") == "ORDER_DELIVERED") & F.col("order_id").isNotNull()
+    )
+    delayed_order = F.when(F.col("is_delayed") == F.lit(True), F.col("order_id"))
+    per_product = delivered.groupBy("product_id").agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.count_distinct(delayed_order).alias("delayed_orders"),
+    )
+    categories = (
+        matched_categories(
+            type_products(read_lake_table(spark, folder, "product_catalog")),
+            read_lake_table(spark, folder, "product_categories"),
+        )
+        .filter(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.min("category_name").alias("category"))
+    )
+    return lookup_join(per_product, categories, "product_id", "left").select(
+        "product_id",
+        "category",
+        "delivered_orders",
+        "delayed_orders",
+        ev.ratio_half_up(F.col("delayed_orders"), F.col("delivered_orders"), 4).alias("delay_rate"),
+    )
+
+
+DELAY_RATE_BY_PRODUCT_SQL = TYPED_EVENTS_SQL + """
+, per_product AS (
+  SELECT product_id, COUNT(DISTINCT order_id) AS delivered_orders,
+         COUNT(DISTINCT CASE WHEN is_delayed THEN order_id END) AS delayed_orders
+  FROM typed WHERE event_type = 'ORDER_DELIVERED' AND order_id IS NOT NULL
+  GROUP BY product_id
+),
+categories AS (
+  SELECT p.product_id, min(c.category_name) AS category
+  FROM product_catalog p LEFT JOIN product_categories c
+    ON lower(trim(p.category)) = lower(c.category_name)
+  WHERE p.product_id IS NOT NULL
+  GROUP BY p.product_id
+)
+SELECT pp.product_id, c.category, pp.delivered_orders, pp.delayed_orders,
+       CAST((20000 * pp.delayed_orders + pp.delivered_orders) // (2 * pp.delivered_orders) AS DOUBLE) / 10000
+         AS delay_rate
+FROM per_product pp LEFT JOIN categories c ON pp.product_id = c.product_id
+"""
+
+
 def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered, unreturned revenue and orders per product category and delivery month."""
     sold = sales(_events(spark, folder))

@@ -32,6 +32,7 @@ CASES = [
     (jobs.events_type_region_equal, jobs.EVENTS_TYPE_REGION_EQUAL_SQL),
     (jobs.distinct_user_products, jobs.DISTINCT_USER_PRODUCTS_SQL),
     (jobs.order_events_jsonl_export, jobs.ORDER_EVENTS_JSONL_EXPORT_SQL),
+    (jobs.delay_rate_by_product, jobs.DELAY_RATE_BY_PRODUCT_SQL),
 ]
 
 
