@@ -1,4 +1,4 @@
-"""Streaming jobs over landed order events: bronze ingestion, hourly counts, delay alerts, order status."""
+"""Streaming jobs over landed order events: bronze ingestion, hourly counts, late arrivals, delay alerts, order status."""
 
 from __future__ import annotations
 
@@ -92,6 +92,46 @@ def write_hourly_counts(stream: DataFrame, table_path: str, checkpoint: str) ->
     run_available(writer)
 
 
+def late_arrivals_by_hour(events: DataFrame, late_after_hours: int = 1, disorder_hours: int = 24) -> DataFrame:
+    """Per ingestion hour: rows, rows loaded over ``late_after_hours`` after their event time,
+    rows whose event time is unreadable, and the worst lateness in hours.
+
+    Every landed row counts, copies included, as in the batch report. The
+    watermark is on the ingestion time and trails the newest one by
+    ``disorder_hours``, the most that files may land out of ingestion order;
+    an hour is emitted once the watermark passes its end, and only the open
+    hours are kept as state.
+    """
+    typed = type_events(events, keep=("ingested_at",)).filter(F.col("ingested_at").isNotNull())
+    lateness = F.unix_micros("ingested_at") - F.unix_micros("event_timestamp")
+    counts = (
+        typed.withWatermark("ingested_at", f"{disorder_hours} hours")
+        .withColumn("_late", lateness)
+        .groupBy(F.window("ingested_at", "1 hour"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("_late") > late_after_hours * 3_600_000_000, 1)).alias("late_rows"),
+            F.count(F.when(F.col("event_timestamp").isNull(), 1)).alias("unreadable"),
+            (F.max("_late") / F.lit(3_600_000_000.0)).alias("max_lateness_hours"),
+        )
+    )
+    return counts.select(
+        F.col("window.start").alias("ingest_hour"), "rows", "late_rows", "unreadable", "max_lateness_hours"
+    )
+
+
+def write_late_arrivals(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Append each finished ingestion hour's lateness counts to a parquet table, exactly once."""
+    writer = (
+        late_arrivals_by_hour(stream)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .option("path", table_path)
+    )
+    run_available(writer)
+
+
 ALERT_COLUMNS = ("order_id", "region", "product_id", "delivered_at")
 
 
