@@ -87,3 +87,40 @@ def test_order_status_state_counts_late_and_repeated_events(spark, scratch):
     status = streams.current_order_status(spark.read.parquet(updates)).collect()
     assert len(status) == 1
     assert status[0].current_status == "ORDER_DELIVERED" and status[0].events == 3
+
+
+def test_late_arrivals_close_hours_once_the_watermark_passes(spark, scratch):
+    # Made-up events: an on-time, a late and an unreadable row in one hour, one row
+    # in the next hour, then two rows days later that move the watermark on.
+    schema = ("event_id string, event_type string, event_timestamp string, order_id string, user_id string, "
+              "product_id string, region string, price string, is_delayed string, is_returned string, "
+              "ingested_at timestamp, source_file string")
+    ten = dt.datetime(2024, 3, 1, 10)
+
+    def event(event_id, event_time, ingested):
+        return (event_id, "ORDER_CREATED", event_time, "o1", "u", "p", "SP", "1.0", None, None, ingested, "f")
+
+    waves = [
+        [
+            event("e1", "2024-03-01 09:50:00", ten + dt.timedelta(minutes=5)),
+            event("e2", "2024-03-01 07:20:00", ten + dt.timedelta(minutes=20)),
+            event("e3", "not a time", ten + dt.timedelta(minutes=40)),
+            event("e4", "2024-03-01 10:00:00", None),
+        ],
+        [event("e5", "2024-03-01 10:30:00", ten + dt.timedelta(hours=1))],
+        [event("e6", "2024-03-04 00:00:00", dt.datetime(2024, 3, 4))],
+        [event("e7", "2024-03-05 00:00:00", dt.datetime(2024, 3, 5))],
+    ]
+    landing, table, checkpoint = (os.path.join(scratch, p) for p in ("landing", "late", "ck"))
+    for i, rows in enumerate(waves):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(os.path.join(landing, f"w{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        streams.write_late_arrivals(stream, table, checkpoint)
+    hours = {r.ingest_hour: r for r in spark.read.parquet(table).collect()}
+    assert sorted(hours) == [ten, ten + dt.timedelta(hours=1)]
+    first = hours[ten]
+    assert (first.rows, first.late_rows, first.unreadable) == (3, 1, 1)
+    assert abs(first.max_lateness_hours - 3.0) < 1e-9
+    second = hours[ten + dt.timedelta(hours=1)]
+    assert (second.rows, second.late_rows, second.unreadable) == (1, 0, 0)
+    assert abs(second.max_lateness_hours - 0.5) < 1e-9
