@@ -12,13 +12,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from oracle import data_root
 from orderlake.session import configure
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (

@@ -12,6 +12,11 @@ import duckdb
 from orderlake.sources.lake import LAKE_TABLES
 
 
+def data_root() -> str:
+    """The folder holding the sf0.001, sf0.01, sf0.1 and odd tables, from ``TEST_DATA_DIR``."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

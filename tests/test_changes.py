@@ -8,8 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
-from oracle import assert_same_rows
+from oracle import assert_same_rows, data_root
 from orderlake.operators import changes as cdc
 from orderlake.operators.gold import GOLD_COLUMNS, gold_orders
 from orderlake.plans import changes as jobs

@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
-from oracle import assert_same_rows
+from oracle import assert_same_rows, data_root
 from orderlake.plans import events as jobs
 
 CASES = [

@@ -7,8 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
-from oracle import assert_same_rows
+from oracle import assert_same_rows, data_root
 from orderlake.operators.ordering import with_positions
 from orderlake.plans import batches, catalog, errors, layers, orders
 from orderlake.sinks.files import write_csv
