@@ -70,7 +70,7 @@ def _result(check: Check, status: str, observed, message: str, duration: float)
     return (int(check.rule_id), check.name, status, value, message, float(duration), now)
 
 
-def _verdict(check: Check, observed) -> tuple[str, str]:
+def _outcome(check: Check, observed) -> tuple[str, str]:
     if check.kind == "metric":
         if observed is None:
             return FAILED, "no orders to measure"
@@ -125,13 +125,13 @@ def run_checks(spark: SparkSession, checks: list[Check], tables: dict[str, DataF
                 start = time.perf_counter()
                 types = [t.strip() for t in (check.expected or "").split(",")]
                 observed = schema_mismatches(df, list(check.columns), types)
-                status, message = _verdict(check, observed)
+                status, message = _outcome(check, observed)
                 results.append(_result(check, status, observed, message, time.perf_counter() - start))
             elif check.kind == "unique":
                 start = time.perf_counter()
                 try:
                     observed = _run_unique(df, check)
-                    status, message = _verdict(check, observed)
+                    status, message = _outcome(check, observed)
                     results.append(_result(check, status, observed, message, time.perf_counter() - start))
                 except Exception as exc:
                     results.append(_result(check, ERROR, None, _error_text(exc), time.perf_counter() - start))
@@ -155,7 +155,7 @@ def _run_fused(df: DataFrame, checks: list[Check]) -> list[tuple]:
         out = []
         for i, check in enumerate(checks):
             observed = row[f"c{i}"]
-            status, message = _verdict(check, observed)
+            status, message = _outcome(check, observed)
             out.append(_result(check, status, observed, message, duration))
         return out
     except Exception:
@@ -164,7 +164,7 @@ def _run_fused(df: DataFrame, checks: list[Check]) -> list[tuple]:
             start = time.perf_counter()
             try:
                 observed = df.agg(_scalar_expression(check).alias("c")).first()["c"]
-                status, message = _verdict(check, observed)
+                status, message = _outcome(check, observed)
                 out.append(_result(check, status, observed, message, time.perf_counter() - start))
             except Exception as exc:
                 out.append(_result(check, ERROR, None, _error_text(exc), time.perf_counter() - start))
