@@ -24,8 +24,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large frame with a lookup frame, broadcasting the lookup only when it is small.
 
-    The lookup is broadcast when Catalyst estimates it below ``limit_bytes``;
-    otherwise the join is a shuffle join, and adaptive execution splits any
+    The lookup is broadcast when Catalyst estimates it below ``limit_bytes``
+    (a frame without size statistics, such as rows from an RDD, counts as
+    large); otherwise the join is a shuffle join, and adaptive execution splits any
     partition that a hot key makes much larger than the rest, so one product
     holding a large share of the facts does not end up in a single task.
     """
