@@ -13,6 +13,8 @@ from orderlake.session import run_folder
 
 # Rows that a task holds as Python objects at a time; long texts make more than this costly.
 SLICE_ROWS = 256
+# Rows that Spark hands to a task's Python process at a time. Its default of 10,000 texts takes tens of MB, several times over.
+BATCH_ROWS = 1024
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +45,7 @@ def map_partitions(
         for columns in function(slices):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow)
 
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return frame.mapInArrow(run, schema)
 
 

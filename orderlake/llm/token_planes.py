@@ -14,7 +14,9 @@ reader that wants a document reads the index columns first.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from orderlake.llm.frames import documents, map_partitions, map_slices
 from orderlake.session import run_folder
@@ -32,8 +35,11 @@ BLOCK_IDS = 16384
 CHUNK_IDS = 262144
 END_ID = 1
 ZSTD_LEVEL = 3
-# Encoded words that a task remembers before it starts afresh.
-KNOWN_WORDS = 400_000
+# Encoded words that a process remembers; beyond them, it keeps those of the latest texts.
+KNOWN_WORDS = 300_000
+JOINED_WORDS = 50
+# A comma or full stop between a letter or digit and white space.
+LAST_MARK = re.compile(rb"[,.](?=\s|$)(?<=[a-z0-9].)")
 
 CHUNKS = (
     "shard int, first long, n_ids long, plane_bits int, doc_ids array<long>, lengths array<long>, "
@@ -59,32 +65,75 @@ def from_planes(planes: list[bytes], n_ids: int, plane_bits: int = 8) -> np.ndar
 
 
 class WordEncoder:
-    """Token ids of texts, each distinct word encoded once.
+    """Token ids of texts, where each distinct word is encoded once for many texts.
 
-    For tokenizers that drop white space and case before they look at words:
-    there, a text's ids are those of its words, one after the other.
+    For tokenizers that drop white space and case and part letters from
+    punctuation before they look at words: there, a text's ids are those of its
+    words, one after the other.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
+        # Words of a-z alone go straight to the merge rules: normalising and splitting don't change them.
+        # That needs ids that tell where a word ends.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.plain = None
+        if suffix:
+            self.plain = Tokenizer(self.tokenizer.model)
+            self.plain.pre_tokenizer = WhitespaceSplit()
+            self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self._words(text or "") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [word for word in set().union(*split) if word not in self.known]
-        for start in range(0, len(new), 1000):
-            part = new[start : start + 1000]
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update((word, np.array(ids.ids, "<u4").tobytes()) for word, ids in zip(part, found))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        new: set[bytes] = set()
+        for words in split:
+            new |= set(words).difference(self.known)
+        plain = [word for word in new if self.plain and word.isalpha() and word.islower()]
+        self._learn_plain(plain)
+        self._learn(list(new.difference(plain)))
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        if len(self.known) > KNOWN_WORDS:  # common words are among the latest ones
+            self.known = {word: self.known[word] for words in split for word in words}
+        return found
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        parts = [words[k : k + JOINED_WORDS] for k in range(0, len(words), JOINED_WORDS)]
+        texts = [b" ".join(part).decode() for part in parts]
+        for part, found in zip(parts, self.plain.encode_batch_fast(texts, add_special_tokens=False) if parts else ()):
+            ids = np.array(found.ids, "<u4")
+            self._keep(part, ids, np.flatnonzero(self.ends[ids]) + 1)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words as one text, which costs less than each alone, and part the ids by their place in it."""
+        for k in range(0, len(words), JOINED_WORDS):
+            part = words[k : k + JOINED_WORDS]
+            texts = [word.decode() for word in part]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ends = np.cumsum([len(text) + 1 for text in texts])
+            starts = np.array([start for start, _ in found.offsets], np.int64)
+            self._keep(part, np.array(found.ids, "<u4"), np.searchsorted(starts, ends))
+
+    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        data, low = ids.tobytes(), 0
+        for word, high in zip(words, (ends * ID_BYTES).tolist()):
+            self.known[word] = data[low:high]
+            low = high
 
     @staticmethod
     def _words(text: str) -> list[bytes]:
-        # A marker such as <|endoftext|> is one token only as it is written, so its text keeps its case.
         data = text.encode()
-        return (data if b"<|" in data else data.lower()).split()
+        if b"<|" not in data:  # a marker such as <|endoftext|> is one token only as it is written
+            data = LAST_MARK.sub(rb" \g<0>", data.lower())
+        return data.split()
+
+
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per Python process, so that the tasks it runs share the known words."""
+    return WordEncoder(path)
 
 
 def write_token_planes(
@@ -100,7 +149,7 @@ def write_token_planes(
     """
 
     def encode(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         end = np.array([end_id], "<u4")
         first, shard, doc_ids, lengths, parts = 0, None, [], [], []
 
