@@ -227,12 +227,17 @@ def _read(spark: SparkSession, path: str, take, column: str) -> DataFrame:
     )
 
 
-def document_token_planes(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Write every document's ids below the shared folder; read back where each one starts, its length and checksum.
+def stored_token_planes(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the documents' ids below the shared folder; read back where each one starts, its length and checksum.
 
     The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names, unless a path is given.
     """
-    path = run_folder(spark, "token-planes")
+    path = run_folder(docs.sparkSession, "token-planes")
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_planes(documents(spark, folder), tokenizer_path, path)
-    return token_checksums(spark, path)
+    write_token_planes(docs, tokenizer_path, path)
+    return token_checksums(docs.sparkSession, path)
+
+
+def document_token_planes(spark: SparkSession, folder: str) -> DataFrame:
+    """Start, length and checksum of every document in newly written files."""
+    return stored_token_planes(documents(spark, folder))
