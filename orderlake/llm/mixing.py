@@ -21,23 +21,24 @@ CELL = list(POWERS)
 TURNS = 4
 
 
+def count_of(text: Column, part: str) -> Column:
+    """How often a single ASCII character occurs in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))
+
+
 def token_count(text: Column) -> Column:
-    """Words of a text, parted by white space; 0 for null."""
-    squeezed = F.trim(F.regexp_replace(text, r"\s+", " "))
-    spaces = F.length(squeezed) - F.length(F.translate(squeezed, " ", ""))
-    return F.coalesce(F.when(squeezed == "", 0).otherwise(spaces + 1), F.lit(0)).cast("double")
+    """Words of a text, taken as its spaces and line ends and one more; 0 for null and blank texts."""
+    words = count_of(text, " ") + count_of(text, "\n") + 1
+    return F.when(F.trim(text) != "", words).otherwise(0).cast("double")
 
 
 def text_topic(text: Column) -> Column:
     """What a text mainly consists of: a table, marked-up text, short notes or prose."""
-
-    def count(characters: str) -> Column:
-        return F.length(text) - F.length(F.translate(text, characters, ""))
-
+    marks = sum((count_of(text, mark) for mark in "#$%&"), F.lit(0))
     return (
-        F.when(count("|") * 40 > F.length(text), "table")
-        .when(count("#*$%&<>{}") * 40 > F.length(text), "markup")
-        .when(F.length(text) >= 1000, "prose")
+        F.when(count_of(text, "|") * 40 > F.octet_length(text), "table")
+        .when(marks * 40 > F.octet_length(text), "markup")
+        .when(F.octet_length(text) >= 1000, "prose")
         .otherwise("note")
     )
 

@@ -50,7 +50,7 @@ def reply_order(messages: DataFrame) -> DataFrame:
     number of messages between it and the first one, which has 0.
 
     A message without quotes, or whose quotes nobody wrote, begins at 0 with no
-    ``reply_to``. So does one within a circle of quotes. Null texts stay null.
+    ``reply_to``. So does one within or behind a circle of quotes. Null texts stay null.
     Rows that repeat a message get equal places; rows without conversation or
     message have none to link to. An empty table gives an empty result.
     """
@@ -79,9 +79,10 @@ def reply_order(messages: DataFrame) -> DataFrame:
                      F.lit(1).cast("long").alias("position")),
         "reply-links",
     )
-    # Each turn doubles the number of links that a row has followed.
-    reached = 1
-    while steps.where("up is not null").limit(1).count():
+    # Each turn doubles the number of links that a row has followed. Rows on the way to a first message include
+    # some at every distance, so their number falls with each turn; once it stays, only circles of quotes are left.
+    before, left = None, steps.where("up is not null").count()
+    while left and left != before:
         above = steps.select("conversation", F.col("message").alias("up"), F.col("up").alias("next"), F.col("position").alias("more"))
         far = steps.join(above, ["conversation", "up"], "left")
         steps = stored(
@@ -89,12 +90,9 @@ def reply_order(messages: DataFrame) -> DataFrame:
                        (F.col("position") + F.coalesce("more", F.lit(0))).alias("position")),
             "reply-links",
         )
-        reached *= 2
-        if reached > (1 << 40):  # only a circle of quotes is that long
-            steps = steps.withColumns(
-                {name: F.when(F.col("up").isNull(), F.col(name)) for name in ("reply_to", "position")}
-            )
-            break
+        before, left = left, steps.where("up is not null").count()
+    if left:
+        steps = steps.withColumns({name: F.when(F.col("up").isNull(), F.col(name)) for name in ("reply_to", "position")})
     return parsed.join(steps.drop("up"), ["conversation", "message"], "left").select(
         "conversation", "message", "role", "reply_to", F.coalesce("position", F.lit(0)).alias("position"), "text"
     )
