@@ -84,12 +84,11 @@ def reply_order(messages: DataFrame) -> DataFrame:
     before, left = None, steps.where("up is not null").count()
     while left and left != before:
         above = steps.select("conversation", F.col("message").alias("up"), F.col("up").alias("next"), F.col("position").alias("more"))
-        far = steps.join(above, ["conversation", "up"], "left")
-        steps = stored(
-            far.select("conversation", "message", "reply_to", F.col("next").alias("up"),
-                       (F.col("position") + F.coalesce("more", F.lit(0))).alias("position")),
-            "reply-links",
+        far = steps.where("up is not null").join(above, ["conversation", "up"], "left").select(
+            "conversation", "message", "reply_to", F.col("next").alias("up"),
+            (F.col("position") + F.coalesce("more", F.lit(0))).alias("position"),
         )
+        steps = stored(far.unionByName(steps.where("up is null")), "reply-links")
         before, left = left, steps.where("up is not null").count()
     if left:
         steps = steps.withColumns({name: F.when(F.col("up").isNull(), F.col(name)) for name in ("reply_to", "position")})
