@@ -73,7 +73,7 @@ def type_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def earliest_copies(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per ``event_id``: the copy with the smallest ``ingested_at``.
 
-    Ties go to the smallest ``source_file`` and then to the smallest payload,
+    Ties go to the smallest ``source_file`` and then to the smallest payload among the frame's columns,
     so the pick never depends on partitioning. The window is keyed by the
     event id, a uniform key; Spark plans the rank-1 filter as a group limit
     on both sides of the shuffle, so repeated copies are dropped early.
@@ -81,7 +81,7 @@ def earliest_copies(raw: DataFrame, copies: str | None = None) -> DataFrame:
     that name.
     """
     order = [F.col("ingested_at").asc_nulls_last(), F.col("source_file").asc_nulls_last()]
-    order += [F.col(c).asc_nulls_first() for c in BRONZE_EVENT_COLUMNS if c != "event_id"]
+    order += [F.col(c).asc_nulls_first() for c in BRONZE_EVENT_COLUMNS if c != "event_id" and c in raw.columns]
     by_event = Window.partitionBy("event_id")
     ranked = raw.withColumn("_copy_rank", F.row_number().over(by_event.orderBy(*order)))
     if copies:

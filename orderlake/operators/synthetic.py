@@ -78,7 +78,7 @@ def product_catalog(spark: SparkSession, categories: DataFrame, n: int, seed: in
         (pick(draw(seed, "model", F.col("_id")), 100) + 1).alias("_model"),
         (F.lit(2000) + pick(draw(seed, "price", F.col("_id")), 500000 - 2000 + 1)).alias("_cents"),
     )
-    joined = drawn.join(F.broadcast(indexed), "_cat")
+    joined = drawn.join(indexed, "_cat")
     bases = F.coalesce(base_map[F.col("category_name")], F.array(F.col("category_name")))
     base = F.element_at(bases, (F.col("_base") % F.size(bases)) + 1)
     brand = F.element_at(F.array(*map(F.lit, BRANDS)), F.col("_brand") + 1)

@@ -576,13 +576,14 @@ FROM typed e JOIN (
 
 
 def unknown_product_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Event product ids missing from the catalog, with their rows and distinct orders."""
-    raw = _events(spark, folder).filter(F.col("product_id").isNotNull())
-    catalog = read_lake_table(spark, folder, "product_catalog").select("product_id")
-    unknown = raw.join(catalog, "product_id", "left_anti")
-    return unknown.groupBy("product_id").agg(
+    """Event product ids missing from the catalog, with their rows and distinct orders.
+
+    Events are counted per product first, so a product with very many of them is one row in the join.
+    """
+    counts = _events(spark, folder).filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("order_id").alias("orders")
     )
+    return counts.join(read_lake_table(spark, folder, "product_catalog").select("product_id"), "product_id", "left_anti")
 
 
 UNKNOWN_PRODUCT_EVENTS_SQL = """
@@ -593,33 +594,25 @@ GROUP BY product_id
 """
 
 
-def distinct_buyers_by_region_month(spark: SparkSession, folder: str, exact_below: int = 1000) -> DataFrame:
-    """Distinct buyers per region and creation month, approximated with a sketch.
+def distinct_buyers_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers per region and creation month, the null region included.
 
-    ``approx_count_distinct`` merges fixed-size HyperLogLog sketches, so no
-    group is ever gathered into one task. Groups whose estimate is below
-    ``exact_below`` are recounted exactly, which makes small counts exact;
-    those groups are small by construction.
+    Spark deals the rows by (region, month, user) before it counts, so a region
+    with most of the buyers is spread over all tasks.
     """
     typed = ev.type_events(_events(spark, folder))
-    created = typed.filter(
-        (F.col("event_type") == "ORDER_CREATED")
-        & F.col("event_timestamp").isNotNull()
-        & F.col("user_id").isNotNull()
-    ).select("region", month_start("event_timestamp").alias("month"), "user_id")
-    estimate = created.groupBy("region", "month").agg(
-        F.approx_count_distinct("user_id", 0.01).alias("approx")
-    )
-    small = estimate.filter(F.col("approx") < exact_below).select("region", "month")
-    exact = (
-        created.join(small, ["region", "month"], "left_semi")
-        .groupBy("region", "month")
-        .agg(F.count_distinct("user_id").alias("exact"))
-    )
-    joined = estimate.join(exact, ["region", "month"], "left")
-    return joined.select(
-        "region", "month", F.coalesce("exact", "approx").cast("bigint").alias("buyers")
-    )
+    created = typed.filter((F.col("event_type") == "ORDER_CREATED") & F.col("event_timestamp").isNotNull())
+    return created.groupBy("region", month_start("event_timestamp").alias("month")).agg(
+        F.count_distinct("user_id").alias("buyers")
+    ).where("buyers > 0")
+
+
+DISTINCT_BUYERS_BY_REGION_MONTH_SQL = TYPED_EVENTS_SQL + """
+SELECT region, CAST(date_trunc('month', event_timestamp) AS DATE) AS month, COUNT(DISTINCT user_id) AS buyers
+FROM typed_all
+WHERE event_type = 'ORDER_CREATED' AND event_timestamp IS NOT NULL AND user_id IS NOT NULL
+GROUP BY 1, 2
+"""
 
 
 def daily_order_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlake.operators.events import BRONZE_EVENT_COLUMNS, LIFECYCLE_STEPS, type_events
+from orderlake.functions.dates import parse_event_time
+from orderlake.operators.events import BRONZE_EVENT_COLUMNS, earliest_copies, type_events
+from orderlake.plans.events import current_status
 from orderlake.sources.files import all_text_schema
 from orderlake.streaming.runner import run_available, write_batch_partition
 
@@ -170,116 +168,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-STATUS_SCHEMA = "order_id string, current_status string, status_time timestamp, events bigint, rank int, event_id string"
-STATUS_STATE_SCHEMA = (
-    "status_time timestamp, rank int, event_id string, current_status string, counted bigint, seen array<string>"
-)
-STEP_RANK = {step: i for i, step in enumerate(LIFECYCLE_STEPS, start=1)}
-# How long an order's state is kept after its last arrival: longer than any late arrival.
-STATE_RETENTION_MS = 40 * 24 * 3600 * 1000
-
-
-def _update_status(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one order's new rows into its state: its latest usable event and the event ids seen.
+# What the status of an order depends on, and which copy of an event counts.
+STATUS_COLUMNS = ("order_id", "event_id", "event_type", "event_timestamp", "ingested_at", "source_file")
 
-    Rows are taken in arrival order, so the first copy of an event decides;
-    a first copy without a type or a readable time makes the event not count.
-    """
-    (order_id,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        ts, rank, event_id, status, counted, seen = state.get
-        seen = set(seen)
-        best = None if ts is None else (pd.Timestamp(ts), rank, event_id, status)
-    else:
-        seen, best, counted = set(), None, 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(
-        ["ingested_at", "source_file"], kind="stable", na_position="last"
-    )
-    for row in rows.itertuples(index=False):
-        if row.event_id in seen:
-            continue
-        seen.add(row.event_id)
-        if row.event_type is None or pd.isna(row.event_timestamp):
-            continue
-        counted += 1
-        candidate = (pd.Timestamp(row.event_timestamp), STEP_RANK.get(row.event_type, 0), row.event_id, row.event_type)
-        if best is None or candidate[:3] > best[:3]:
-            best = candidate
-    state.update((
-        None if best is None else best[0].to_pydatetime(),
-        None if best is None else best[1],
-        None if best is None else best[2],
-        None if best is None else best[3],
-        counted,
-        sorted(seen),
-    ))
-    last_arrival = rows["ingested_at"].max()
-    if not pd.isna(last_arrival):
-        expiry = max(pd.Timestamp(last_arrival), pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms"))
-        state.setTimeoutTimestamp(int(expiry.value // 1_000_000) + STATE_RETENTION_MS)
-    if best is None:
-        return
-    yield pd.DataFrame(
-        [{
-            "order_id": order_id,
-            "current_status": best[3],
-            "status_time": best[0],
-            "events": counted,
-            "rank": best[1],
-            "event_id": best[2],
-        }]
-    )
 
+def maintain_order_status(spark: SparkSession, stream: DataFrame, updates_path: str, checkpoint: str) -> None:
+    """Keep each order's status up to date while its events arrive, in whatever order and however late.
 
-def order_status_updates(events: DataFrame) -> DataFrame:
-    """Per order, its latest event by event time (then lifecycle step, then event id) as events arrive.
-
-    State is kept per order: the latest event and the event ids seen, so a
-    copy of an event that arrives again is not counted twice and a late
-    event still counts by its event time. An order's state is dropped after
-    40 days without arrivals, longer than any late arrival; the watermark
-    on arrival time decides when those 40 days have passed.
+    Every micro-batch adds its events' narrow columns to a table beside
+    ``updates_path``, computes the status of the orders it touched from all of
+    their events so far, and writes these as a new version. Nothing expires, and
+    a batch that runs again replaces its own rows.
     """
-    typed = type_events(events, keep=("ingested_at", "source_file")).filter(F.col("order_id").isNotNull())
-    return typed.withWatermark("ingested_at", "1 hour").groupBy("order_id").applyInPandasWithState(
-        _update_status,
-        outputStructType=STATUS_SCHEMA,
-        stateStructType=STATUS_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def maintain_order_status(spark: SparkSession, stream: DataFrame, updates_path: str, checkpoint: str) -> None:
-    """Append every changed order's status to the status-updates table, exactly once per micro-batch."""
+    history = f"{updates_path.rstrip('/')}_events"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, updates_path, batch_id)
+        write_batch_partition(batch.select(*STATUS_COLUMNS).where("order_id is not null"), history, batch_id)
+        events = spark.read.parquet(history)
+        touched = events.where(F.col("_batch") == batch_id).select("order_id").distinct()
+        typed = earliest_copies(events.join(touched, "order_id", "left_semi")).withColumn(
+            "event_timestamp", parse_event_time("event_timestamp")
+        )
+        # An order whose events can't be used any more gets a row without status.
+        write_batch_partition(touched.join(current_status(typed), "order_id", "left"), updates_path, batch_id)
 
-    writer = (
-        order_status_updates(stream).writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-    )
-    run_available(writer)
+    run_available(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
 
 
 def current_order_status(updates: DataFrame) -> DataFrame:
-    """The status table: per order, the newest of its status updates.
-
-    Updates of one order only move forward in (time, step, event id) and in
-    event count, so the newest update is the maximum of them.
-    """
-    latest = updates.groupBy("order_id").agg(
-        F.max(F.struct("status_time", "rank", "event_id", "current_status")).alias("_s"),
-        F.max("events").alias("events"),
-    )
-    return latest.select(
-        "order_id",
-        F.col("_s.current_status").alias("current_status"),
-        F.col("_s.status_time").alias("status_time"),
-        "events",
-    )
+    """The status table: each order's row from the last micro-batch that touched it."""
+    columns = ("current_status", "status_time", "events")
+    latest = updates.groupBy("order_id").agg(F.max_by(F.struct(*columns), "_batch").alias("_s"))
+    return latest.select("order_id", *(f"_s.{c}" for c in columns)).where("current_status is not null")
\ No newline at end of file

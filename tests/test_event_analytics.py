@@ -26,6 +26,7 @@ CASES = [
     (jobs.top_returning_users, jobs.TOP_RETURNING_USERS_SQL),
     (jobs.events_with_catalog_price, jobs.EVENTS_WITH_CATALOG_PRICE_SQL),
     (jobs.unknown_product_events, jobs.UNKNOWN_PRODUCT_EVENTS_SQL),
+    (jobs.distinct_buyers_by_region_month, jobs.DISTINCT_BUYERS_BY_REGION_MONTH_SQL),
     (jobs.daily_order_calendar, jobs.DAILY_ORDER_CALENDAR_SQL),
     (jobs.event_timestamp_split, jobs.EVENT_TIMESTAMP_SPLIT_SQL),
     (jobs.events_type_region_equal, jobs.EVENTS_TYPE_REGION_EQUAL_SQL),

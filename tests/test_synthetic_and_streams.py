@@ -89,6 +89,27 @@ def test_order_status_state_counts_late_and_repeated_events(spark, scratch):
     assert status[0].current_status == "ORDER_DELIVERED" and status[0].events == 3
 
 
+def test_order_status_keeps_events_that_land_out_of_order_or_months_later(spark, scratch):
+    # Made-up events: another order's row from days later lands first, and a return follows after 60 days.
+    schema = "event_id string, event_type string, event_timestamp string, order_id string, ingested_at timestamp, source_file string"
+    base = dt.datetime(2024, 3, 1, 10)
+    rows = [
+        ("a1", "ORDER_CREATED", "2024-03-01 10:00:00", "a", base, "f1"),
+        ("b1", "ORDER_CREATED", "2024-03-06 10:00:00", "b", base + dt.timedelta(days=5), "f2"),
+        ("a2", "ORDER_SHIPPED", "2024-03-01 12:00:00", "a", base + dt.timedelta(hours=2), "f3"),
+        ("a3", "ORDER_RETURNED", "2024-04-30 10:00:00", "a", base + dt.timedelta(days=60), "f4"),
+        ("a1", "ORDER_CREATED", "2024-03-01 10:00:00", "a", base + dt.timedelta(days=61), "f5"),
+    ]
+    landing, updates, checkpoint = (os.path.join(scratch, p) for p in ("landing", "updates", "ck"))
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).write.mode("append").parquet(os.path.join(landing, f"w{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        streams.maintain_order_status(spark, stream, updates, checkpoint)
+    status = {r.order_id: r for r in streams.current_order_status(spark.read.parquet(updates)).collect()}
+    assert (status["a"].current_status, status["a"].events) == ("ORDER_RETURNED", 3)
+    assert (status["b"].current_status, status["b"].events) == ("ORDER_CREATED", 1)
+
+
 def test_late_arrivals_close_hours_once_the_watermark_passes(spark, scratch):
     # Made-up events: an on-time, a late and an unreadable row in one hour, one row
     # in the next hour, then two rows days later that move the watermark on.
