@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,3 +59,15 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def set_aside(frame: DataFrame, names: list[str]) -> DataFrame:
+    """Rename the frame's own columns of these names, so that an operator can add its own."""
+    return frame.withColumnsRenamed({name: f"own_{name}" for name in names if name in frame.columns})
+
+
+def put_back(frame: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns alone, with those that were set aside under their names again."""
+    return frame.select(
+        *(F.col(f"`own_{c}`" if c not in frame.columns or f"own_{c}" in frame.columns else f"`{c}`").alias(c) for c in columns)
+    )

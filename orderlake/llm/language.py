@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.frames import documents, map_slices, stored
+from orderlake.llm.frames import documents, map_slices, put_back, set_aside, stored
 from orderlake.llm.ngrams import BINS, class_profiles, hashed_ngrams
 
 UNDETERMINED = "und"
@@ -30,6 +30,8 @@ def codewords(n: int) -> np.ndarray:
     Up to seven languages get all the ways to part them in two. For more, the
     best of many random codes of about ten bits per doubling is taken.
     """
+    if not n:
+        return np.zeros((0, 0), int)
     if n <= 7:
         columns = np.arange(1, 1 << max(0, n - 1))
         return np.array([[(c >> k) & 1 for c in columns] for k in range(n)]).reshape(n, -1)
@@ -122,8 +124,9 @@ def _fifth(name: str = "doc_id"):
 
 def with_language(docs: DataFrame) -> DataFrame:
     """Documents whose language could be told; those without letters go. Learns from the documents' own ``lang``."""
-    found = identify(docs, fit_languages(docs.where(_fifth() != 0)))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    model = fit_languages(docs.where(_fifth() != 0))
+    found = identify(set_aside(docs, ["lang_pred", "score", "ambiguous"]), model)
+    return put_back(found.where(F.col("lang_pred") != UNDETERMINED), docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

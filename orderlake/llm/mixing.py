@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.frames import documents, stored
+from orderlake.llm.frames import documents, put_back, set_aside, stored
 
 # The share of a value follows its tokens to this power: below 1, large ones give way to small ones.
 POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.8}
@@ -112,7 +112,8 @@ def mixing_rates(docs: DataFrame, powers: dict[str, float] = POWERS) -> DataFram
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """A sample of the documents whose tokens have the target shares."""
-    return mixing_rates(docs).where("mixed").select(*docs.columns)
+    found = mixing_rates(set_aside(docs, ["tokens", "mix_probability", "mixed", "rate", "_cell"]))
+    return put_back(found.where("mixed"), docs.columns)
 
 
 def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
