@@ -10,7 +10,7 @@ over hashed n-grams is trained; it scores texts on which the rules abstain, too.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.frames import documents, map_slices, stored
@@ -19,32 +19,45 @@ from orderlake.llm.ngrams import class_profiles, fit_probability, hashed_ngrams,
 GOOD, BAD, NONE = "+", "-", "0"
 
 
-def labellers() -> dict[str, Column]:
-    """The rules, each voting good, bad or not at all on ``text``."""
-    text = F.coalesce("text", F.lit(""))
-    length = F.greatest(F.length(text), F.lit(1))
-    words = F.greatest(F.length(text) - F.length(F.translate(text, " \n\t", "")) + 1, F.lit(1))
-
-    def share(characters: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, characters, ""))) / length
-
-    def vote(good: Column, bad: Column) -> Column:
-        return F.when(bad, BAD).when(good, GOOD).otherwise(NONE)
-
-    letters = share("abcdefghijklmnopqrstuvwxyz")
-    capitals = share("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    symbols = share("#*$%&|<>{}[]\\^~=_@")
-    stops = share(".!?")
-    lines = F.split(text, "\n")
-    repeated = 1 - F.size(F.array_distinct(lines)) / F.size(lines)
-    return {
-        "symbols": vote(symbols < 0.001, symbols > 0.02),
-        "letters": vote(letters > 0.7, letters < 0.55),
-        "capitals": vote(capitals < 0.06, capitals > 0.2),
-        "sentences": vote((words / (1 + stops * length)).between(3, 30), (stops > 0.05) | (stops * length < words / 60)),
-        "lines": vote((F.size(lines) > 2) & (repeated == 0), repeated > 0.3),
-        "word_length": vote((length / words).between(4, 9), ~(length / words).between(3, 14)),
+def byte_sets() -> dict[str, np.ndarray]:
+    """The bytes that the rules count. In UTF-8, a byte from 0xC0 on begins a letter outside of ASCII, nearly always."""
+    sets = {
+        "letters": b"abcdefghijklmnopqrstuvwxyz" + bytes(range(0xC0, 0x100)),
+        "capitals": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+        "symbols": b"#*$%&|<>{}[]\\^~=_@",
+        "stops": b".!?",
+        "gaps": b" \n\t",
+        "continued": bytes(range(0x80, 0xC0)),  # the bytes of a character after its first
     }
+    return {name: np.frombuffer(members, np.uint8) for name, members in sets.items()}
+
+
+BYTES = byte_sets()
+
+
+def votes_on(text: str | None) -> str:
+    """The votes of all rules on a text, a character each: good, bad or none."""
+    text = text or ""
+    data = np.frombuffer(text.encode(), np.uint8)
+    counts = np.bincount(data, minlength=256)
+    found = {name: int(counts[members].sum()) for name, members in BYTES.items()}
+    length = max(1, len(data) - found["continued"])
+    letters, capitals, symbols = (found[name] / length for name in ("letters", "capitals", "symbols"))
+    words, stops = found["gaps"] + 1, found["stops"]
+    lines = text.split("\n")
+    repeated = 1 - len(set(lines)) / len(lines)
+
+    def vote(good: bool, bad: bool) -> str:
+        return BAD if bad else GOOD if good else NONE
+
+    return "".join((
+        vote(symbols < 0.001, symbols > 0.02),
+        vote(letters > 0.7, letters < 0.55),
+        vote(capitals < 0.06, capitals > 0.2),
+        vote(3 <= words / (1 + stops) <= 30, stops > 0.05 * length or stops < words / 60),
+        vote(len(lines) > 2 and repeated == 0, repeated > 0.3),
+        vote(4 <= length / words <= 9, not 3 <= length / words <= 14),
+    ))
 
 
 def vote_chances(patterns: dict[str, int], turns: int = 100) -> tuple[dict[str, float], np.ndarray]:
@@ -81,19 +94,23 @@ def score_quality(docs: DataFrame, sample_docs: int = 10_000, least: float = 0.3
     score 0 and go. Repeated rows get equal results; an empty table gives none.
     Other columns are not looked at.
     """
-    voted = docs.select("doc_id", "text", F.concat(*labellers().values()).alias("votes"))
-    filled = voted.where("text != ''")
-    patterns = {row.votes: row["count"] for row in filled.groupBy("votes").count().collect()}  # 3 to the rules at most
+    docs = docs.select("doc_id", "text")
+    filled = docs.where("text != ''")
+    voted = map_slices(filled.select("text"), lambda rows: {"votes": [votes_on(text) for text in rows["text"]]}, "votes string")
+    patterns = {row.votes: row["count"] for row in voted.groupBy("votes").count().collect()}  # 3 to the rules at most
     chances, _ = vote_chances(patterns)
     if not chances:
         return docs.select(
             "doc_id", F.lit("").alias("votes"), F.lit(0.0).alias("vote_score"), F.lit(0.0).alias("score"),
             F.lit(False).alias("kept"),
         )
-    chance = F.create_map(*(F.lit(x) for pair in chances.items() for x in pair))[F.col("votes")]
-    examples = stored(
-        sample_rows(filled, sample_docs).select("text", F.array(1 - chance, chance).alias("weights")), "quality-examples"
-    )
+
+    def label(rows: dict[str, list]) -> dict[str, list]:
+        good = [chances[votes_on(text)] for text in rows["text"]]
+        return {"text": rows["text"], "weights": [[1 - chance, chance] for chance in good]}
+
+    sample = sample_rows(filled, sample_docs).select("text")
+    examples = stored(map_slices(sample, label, "text string, weights array<double>"), "quality-examples")
     profiles, _ = class_profiles(examples, 2)
     ratio = np.log((profiles[1] + 1e-5) / (profiles[0] + 1e-5))
     shared = docs.sparkSession.sparkContext.broadcast(ratio)
@@ -108,12 +125,13 @@ def score_quality(docs: DataFrame, sample_docs: int = 10_000, least: float = 0.3
     curve = fit_probability(pairs[:, 0], pairs[:, 1])
 
     def score(rows: dict[str, list]) -> dict[str, list]:
+        votes = [votes_on(text) for text in rows["text"]]
+        chance = [chances[v] if text else 0.0 for text, v in zip(rows["text"], votes)]
         scores = [probability(mean_ratio(text), curve) if text else 0.0 for text in rows["text"]]
-        votes = [chances.get(v, 0.0) if text else 0.0 for text, v in zip(rows["text"], rows["votes"])]
         kept = [bool(text) and s >= least for text, s in zip(rows["text"], scores)]
-        return {"doc_id": rows["doc_id"], "votes": rows["votes"], "vote_score": votes, "score": scores, "kept": kept}
+        return {"doc_id": rows["doc_id"], "votes": votes, "vote_score": chance, "score": scores, "kept": kept}
 
-    return map_slices(voted, score, "doc_id long, votes string, vote_score double, score double, kept boolean")
+    return map_slices(docs, score, "doc_id long, votes string, vote_score double, score double, kept boolean")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
