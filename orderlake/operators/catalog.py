@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import name_key, number_or_null
+from orderlake.operators.events import exact_mean
 from orderlake.operators.joins import lookup_join
 
 PRODUCT_COLUMNS = ("product_id", "product_name", "category", "price")
@@ -41,7 +42,7 @@ def category_summary(products: DataFrame, categories: DataFrame) -> DataFrame:
     return matched.groupBy(F.col("category_name").alias("category"), "parent_name").agg(
         F.count(F.lit(1)).alias("products"),
         F.count("price").alias("priced"),
-        (F.sum(F.col("price").cast("decimal(38,6)")).cast("double") / F.count("price")).alias("avg_price"),
+        exact_mean("price").alias("avg_price"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )

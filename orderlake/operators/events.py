@@ -73,15 +73,15 @@ def type_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def earliest_copies(raw: DataFrame, copies: str | None = None) -> DataFrame:
     """One row per ``event_id``: the copy with the smallest ``ingested_at``.
 
-    Ties go to the smallest ``source_file`` and then to the smallest payload among the frame's columns,
-    so the pick never depends on partitioning. The window is keyed by the
+    Ties go to the smallest ``source_file``; copies equal in both are the same
+    row. Nothing else is compared, so columns that the caller doesn't use are
+    neither read nor shuffled. The window is keyed by the
     event id, a uniform key; Spark plans the rank-1 filter as a group limit
     on both sides of the shuffle, so repeated copies are dropped early.
     With ``copies`` set, the number of rows of each event id is added under
     that name.
     """
     order = [F.col("ingested_at").asc_nulls_last(), F.col("source_file").asc_nulls_last()]
-    order += [F.col(c).asc_nulls_first() for c in BRONZE_EVENT_COLUMNS if c != "event_id" and c in raw.columns]
     by_event = Window.partitionBy("event_id")
     ranked = raw.withColumn("_copy_rank", F.row_number().over(by_event.orderBy(*order)))
     if copies:
@@ -94,16 +94,25 @@ def unique_typed_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return type_events(earliest_copies(raw), keep)
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-null values, summed exactly as decimals; null when there are none.
+def exact_sum(c: Column | str) -> Column:
+    """Sum of the non-null values; null when there are none.
 
     A double sum depends on the order rows are added in, which changes with
-    partitioning. Summing fixed-point decimals is exact, so the mean is the
-    same on any cluster layout.
+    partitioning. Values that a decimal holds without loss, which takes in any
+    usual price, are therefore summed as decimals; the rest, such as 1e33, are
+    added as doubles, so that no value is cut or stops the job.
     """
     value = F.col(c) if isinstance(c, str) else c
-    total = F.sum(value.cast("decimal(38,6)")).cast("double")
-    return total / F.count(value)
+    fixed = value.try_cast("decimal(28,18)")
+    fits = F.coalesce(fixed.cast("double") == value, F.lit(False))
+    exact = F.sum(F.when(fits, fixed)).cast("double")
+    rest = F.sum(F.when(~fits, value))
+    return F.coalesce(exact + rest, exact, rest)
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-null values from their :func:`exact_sum`; null when there are none."""
+    return exact_sum(c) / F.count(c)
 
 
 def avg_price_by_event(events: DataFrame, region: str) -> DataFrame:

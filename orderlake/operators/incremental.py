@@ -8,12 +8,12 @@ quantity is new as a row but not as a key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import from_epoch, parse_date
 from orderlake.functions.text import integer_or_null, number_or_null
-from orderlake.operators.joins import new_keys
+from orderlake.operators.joins import lookup_join, new_keys
 
 SILVER_COLUMNS = (
     "order_number",
@@ -55,9 +55,33 @@ def append_new_by_key(base: DataFrame, batch: DataFrame) -> DataFrame:
     return new_keys(batch, base, ORDER_LINE_KEY)
 
 
-def append_new_by_row(base: DataFrame, batch: DataFrame, columns=SILVER_COLUMNS) -> DataFrame:
-    """Batch rows minus base rows as bags over ``columns``: a row k times in base and m in the batch adds max(m-k, 0)."""
-    return batch.select(*columns).exceptAll(base.select(*columns))
+def append_new_by_row(
+    base: DataFrame, batch: DataFrame, columns=SILVER_COLUMNS, stamp: str = "exported_epoch"
+) -> DataFrame:
+    """Batch rows minus base rows as bags over ``columns``: a row k times in base and m in the batch adds max(m-k, 0).
+
+    ``stamp`` isn't compared; each row keeps its own. Of equal rows, those with
+    the latest stamps are the new ones. Equal rows are counted before they are
+    numbered, so a row with very many copies stays one row per stamp until the
+    result, and only base rows that the batch has are counted.
+    """
+    rows = batch.groupBy(*columns, stamp).agg(F.count(F.lit(1)).alias("_copies"))
+    wanted = batch.select(*[F.col(c).alias(f"_w_{c}") for c in columns]).distinct()
+    known = (
+        lookup_join(base.select(*columns), wanted, [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in columns], "left_semi")
+        .groupBy(*[F.col(c).alias(f"_b_{c}") for c in columns])
+        .agg(F.count(F.lit(1)).alias("_known"))
+    )
+    so_far = F.sum("_copies").over(Window.partitionBy(*columns).orderBy(stamp).rowsBetween(Window.unboundedPreceding, 0))
+    beyond = F.least(F.col("_copies"), F.col("_so_far") - F.coalesce("_known", F.lit(0)))
+    return (
+        rows.withColumn("_so_far", so_far)
+        .join(known, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in columns], "left")
+        .withColumn("_new", beyond)
+        .filter("_new > 0")
+        .select(*columns, stamp, F.explode(F.sequence(F.lit(1), F.col("_new"))).alias("_copy"))
+        .drop("_copy")
+    )
 
 
 def batch_export_window(raw: DataFrame) -> DataFrame:

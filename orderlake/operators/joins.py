@@ -39,8 +39,13 @@ def new_keys(incoming: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame
     """Incoming rows whose key equals no key of ``base``.
 
     A key with a null part never equals anything, so such rows always count
-    as new; this matches ``NOT EXISTS`` with an equality predicate.
+    as new; this matches ``NOT EXISTS`` with an equality predicate. Only base
+    keys that the incoming rows have are compared: with few incoming rows, the
+    base is filtered where it is read and not shuffled.
     """
-    known = base.select(*[F.col(k).alias(f"_known_{i}") for i, k in enumerate(keys)]).distinct()
+    wanted = incoming.select(*[F.col(k).alias(f"_wanted_{i}") for i, k in enumerate(keys)]).distinct()
+    stored = base.select(*[F.col(k).alias(f"_known_{i}") for i, k in enumerate(keys)])
+    same = [stored[f"_known_{i}"] == wanted[f"_wanted_{i}"] for i in range(len(keys))]
+    known = lookup_join(stored, wanted, same, "left_semi").distinct()
     cond = [incoming[k] == known[f"_known_{i}"] for i, k in enumerate(keys)]
     return incoming.join(known, cond, "left_anti")

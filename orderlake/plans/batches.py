@@ -10,6 +10,8 @@ applied batch ids lets a restart skip finished batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,29 +118,42 @@ GROUP BY f.batch_id
 """
 
 
-def _append_batches(spark: SparkSession, folder: str, purpose: str, pick_new) -> DataFrame:
-    """Apply every batch in order to a new order-lines table; ``pick_new(table, batch)`` chooses the rows."""
-    root = run_folder(spark, purpose)
-    table_path = f"{root}/order_lines"
-    applied_path = f"{root}/applied_batches"
-    base = read_lake_table(spark, folder, "silver_orders").select(
-        *SILVER_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("bigint").alias("created_date")
-    )
-    if not path_exists(spark, table_path):
+def apply_batches(
+    spark: SparkSession, folder: str, state: str, pick_new: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply every batch not yet applied to the order-lines table below ``state``, in order, and return the table.
+
+    ``pick_new(table, batch)`` chooses a batch's new rows. The table starts as
+    the silver order lines; a record of applied batches beside it, in which
+    null stands for that start, lets a later call with the same ``state`` go on
+    where this one ended or stopped.
+    """
+    table_path = f"{state}/order_lines"
+    applied_path = f"{state}/applied_batches"
+
+    def record(batch_id: int | None) -> None:
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("append").parquet(applied_path)
+
+    applied = set()
+    if path_exists(spark, applied_path):
+        applied = {r[0] for r in spark.read.schema("batch_id bigint").parquet(applied_path).collect()}
+    if None not in applied:
+        base = read_lake_table(spark, folder, "silver_orders").select(
+            *SILVER_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("bigint").alias("created_date")
+        )
         base.write.mode("overwrite").partitionBy("batch_id").parquet(table_path)
+        record(None)
     typed = type_batches(_raw(spark, folder))
     batch_ids = [r[0] for r in typed.select("batch_id").distinct().orderBy("batch_id").collect()]
     for batch_id in batch_ids:
-        done = path_exists(spark, applied_path) and (
-            spark.read.parquet(applied_path).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-        )
-        if done:
+        if batch_id in applied:
             continue
         table = spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path)
         before = table.filter(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
-        batch = typed.filter(F.col("batch_id") == batch_id)
-        chosen = pick_new(before, batch)
-        stamped = with_load_stamp(chosen, "created_date", F.col("exported_epoch"))
+        chosen = pick_new(before, typed.filter(F.col("batch_id") == batch_id))
+        stamped = with_load_stamp(
+            chosen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "created_date", F.col("exported_epoch")
+        )
         (
             stamped.select(*ORDER_LINES_COLUMNS)
             .write.mode("overwrite")
@@ -146,33 +161,18 @@ def _append_batches(spark: SparkSession, folder: str, purpose: str, pick_new) ->
             .partitionBy("batch_id")
             .parquet(table_path)
         )
-        spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(applied_path)
+        record(int(batch_id))
     return spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path).select(*ORDER_LINES_COLUMNS)
 
 
-def _new_by_key(table: DataFrame, batch: DataFrame) -> DataFrame:
-    return append_new_by_key(table, batch).select(*SILVER_COLUMNS, "batch_id", "exported_epoch")
-
-
-def _new_by_row(table: DataFrame, batch: DataFrame) -> DataFrame:
-    stamped = batch.select(*SILVER_COLUMNS, "batch_id", "exported_epoch")
-    fresh = append_new_by_row(table, stamped)
-    # Rows of one batch share its export stamps per row; pair each new row back with one.
-    tagged = stamped.groupBy(*SILVER_COLUMNS).agg(
-        F.first("batch_id").alias("batch_id"), F.min("exported_epoch").alias("exported_epoch")
-    )
-    cond = [fresh[c].eqNullSafe(tagged[c]) for c in SILVER_COLUMNS]
-    return fresh.join(tagged, cond, "inner").select(*[fresh[c] for c in SILVER_COLUMNS], "batch_id", "exported_epoch")
-
-
 def order_batches_append_new_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Append each batch's lines whose key is not yet in the order-lines table, stamped with the export time."""
-    return _append_batches(spark, folder, "append-new-keys", _new_by_key)
+    return apply_batches(spark, folder, run_folder(spark, "append-new-keys"), append_new_by_key)
 
 
 def order_batches_append_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Append each batch's lines that differ from existing lines in some column, keeping multiplicity."""
-    return _append_batches(spark, folder, "append-new-rows", _new_by_row)
+    return apply_batches(spark, folder, run_folder(spark, "append-new-rows"), append_new_by_row)
 
 
 APPEND_NEW_KEYS_SQL = TYPED_BATCHES_SQL + """

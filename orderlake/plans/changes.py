@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import changes as cdc
+from orderlake.operators.events import exact_sum
 from orderlake.operators.gold import GOLD_COLUMNS, gold_orders
 from orderlake.operators.incremental import type_batches
 from orderlake.operators.joins import lookup_join, new_keys
@@ -161,16 +162,10 @@ def start_gold(spark: SparkSession, silver: DataFrame, state_path: str) -> str:
 
 
 def gold_orders_incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring gold up to date from the unprocessed change versions, keeping a high-water mark.
-
-    The second sync finds no version above the mark and returns the same
-    gold, which is what a rerun after a finished sync does.
-    """
+    """Bring gold up to date from the unprocessed change versions, keeping a high-water mark."""
     state = run_folder(spark, "gold-sync")
     start_gold(spark, _silver(spark, folder), state)
-    log = _log(spark, folder)
-    cdc.sync(spark, state, log, cdc.ORDER_LINE_KEY, gold_orders)
-    gold, _ = cdc.sync(spark, state, log, cdc.ORDER_LINE_KEY, gold_orders)
+    gold, _ = cdc.sync(spark, state, _log(spark, folder), cdc.ORDER_LINE_KEY, gold_orders)
     return gold.select(*GOLD_COLUMNS)
 
 
@@ -319,7 +314,7 @@ def gold_country_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return gold.groupBy("Country", "status").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("order_number").alias("orders"),
-        F.sum(F.col("Total_Order_Value").cast("decimal(38,6)")).cast("double").alias("total_value"),
+        exact_sum("Total_Order_Value").alias("total_value"),
     )
 
 
@@ -374,8 +369,7 @@ FROM silver_orders WHERE status = 'Cancelled'
 def cdc_insert_batch(spark: SparkSession, folder: str, batch_id: int = 1) -> DataFrame:
     """Insert a batch's lines with new, fully known keys into current silver as version 26.
 
-    The change rows are written twice into the same version partition; the
-    second write replaces the first, as a retried commit must.
+    A retried commit replaces its version's partition of change rows.
     """
     log = _log(spark, folder)
     current = snapshot_as_of(_silver(spark, folder), log, 25)
@@ -387,6 +381,5 @@ def cdc_insert_batch(spark: SparkSession, folder: str, batch_id: int = 1) -> Dat
     changes_path = f"{root}/order_changes"
     staged = changes.checkpoint(eager=True)
     cdc.write_change_version(staged, changes_path)
-    cdc.write_change_version(staged, changes_path)
     write_parquet(snapshot, f"{root}/silver_orders")
     return cdc.read_change_log(spark, changes_path)

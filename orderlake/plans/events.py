@@ -37,11 +37,7 @@ WITH typed_all AS (
     ingested_at, source_file,
     row_number() OVER (
       PARTITION BY o.event_id
-      ORDER BY o.ingested_at ASC NULLS LAST, o.source_file ASC NULLS LAST,
-               o.user_id ASC NULLS FIRST, o.order_id ASC NULLS FIRST, o.product_id ASC NULLS FIRST,
-               o.event_type ASC NULLS FIRST, o.price ASC NULLS FIRST, o.region ASC NULLS FIRST,
-               o.event_timestamp ASC NULLS FIRST, o.is_delayed ASC NULLS FIRST,
-               o.is_returned ASC NULLS FIRST) AS copy_rank
+      ORDER BY o.ingested_at ASC NULLS LAST, o.source_file ASC NULLS LAST) AS copy_rank
   FROM order_events o
 ),
 typed AS (
@@ -463,7 +459,7 @@ def revenue_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
         F.col("category_name").alias("category"), month_start("event_timestamp").alias("month")
     ).agg(
         F.count_distinct("order_id").alias("orders"),
-        F.sum(F.col("price").cast("decimal(38,6)")).cast("double").alias("revenue"),
+        ev.exact_sum("price").alias("revenue"),
     )
 
 
@@ -493,7 +489,7 @@ def top_products_by_revenue(spark: SparkSession, folder: str, k: int = 10) -> Da
     """The ``k`` products with the most delivered, unreturned revenue."""
     sold = sales(_events(spark, folder)).filter(F.col("product_id").isNotNull())
     per_product = sold.groupBy("product_id").agg(
-        F.sum(F.col("price").cast("decimal(38,6)")).cast("double").alias("revenue"),
+        ev.exact_sum("price").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
     )
     top = per_product.orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id").asc()).limit(k)

@@ -81,20 +81,14 @@ def event_dedup_silver(spark: SparkSession, folder: str) -> DataFrame:
     """
     deduped = earliest_copies(_events(spark, folder), copies="copies")
     root = run_folder(spark, "dedup")
-    name = None
-    for _ in range(2):
-        name = publish(deduped, "silver", "silver_order_events_dedup", root)
-    return spark.table(name)
+    return spark.table(publish(deduped, "silver", "silver_order_events_dedup", root))
 
 
 EVENT_DEDUP_SILVER_SQL = """
 SELECT * EXCLUDE (copy_rank) REPLACE (timezone('UTC', ingested_at) AS ingested_at) FROM (
   SELECT *, COUNT(*) OVER (PARTITION BY event_id) AS copies,
          row_number() OVER (PARTITION BY event_id
-           ORDER BY ingested_at ASC NULLS LAST, source_file ASC NULLS LAST, user_id ASC NULLS FIRST,
-                    order_id ASC NULLS FIRST, product_id ASC NULLS FIRST, event_type ASC NULLS FIRST,
-                    price ASC NULLS FIRST, region ASC NULLS FIRST, event_timestamp ASC NULLS FIRST,
-                    is_delayed ASC NULLS FIRST, is_returned ASC NULLS FIRST) AS copy_rank
+           ORDER BY ingested_at ASC NULLS LAST, source_file ASC NULLS LAST) AS copy_rank
   FROM order_events) WHERE copy_rank = 1
 """
 

@@ -10,7 +10,7 @@ from orderlake.operators.changes import store_mark
 from orderlake.operators.filters import where_in, where_sql, where_text
 from orderlake.operators.gold import gold_orders
 from orderlake.operators.ordering import preview, with_positions
-from orderlake.operators.quality import duplicate_keys
+from orderlake.operators.quality import duplicate_keys, unique_check
 from orderlake.session import run_folder
 from orderlake.sinks.files import write_csv
 from orderlake.sinks.tables import publish
@@ -170,8 +170,19 @@ SELECT row_number() OVER (ORDER BY {LISTING_ORDER_SQL}) AS pos, * FROM silver_or
 
 
 def duplicate_order_line_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Order-line keys (nulls alike) that occur in more than one row, with their counts."""
-    return duplicate_keys(_silver(spark, folder), ["order_number", "product_id"], "occurrences")
+    """Order-line keys (nulls alike) that occur in more than one row, with their counts.
+
+    Their number goes to a check log, as PASSED if there are none.
+    """
+    found, _ = report_duplicate_keys(_silver(spark, folder), f"{run_folder(spark, 'checks')}/check_log")
+    return found
+
+
+def report_duplicate_keys(lines: DataFrame, log_path: str) -> tuple[DataFrame, DataFrame]:
+    """The duplicated order-line keys, and the check log at ``log_path`` with their number appended."""
+    keys = ["order_number", "product_id"]
+    unique_check(lines, keys, "order_line_keys_unique").write.mode("append").parquet(log_path)
+    return duplicate_keys(lines, keys, "occurrences"), lines.sparkSession.read.parquet(log_path)
 
 
 DUPLICATE_ORDER_LINE_KEYS_SQL = """
@@ -221,11 +232,10 @@ FROM silver_orders
 
 
 def order_lines_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the order lines as CSV with a header, twice into one folder, and read them back."""
+    """Write the order lines as CSV with a header, replacing an earlier export, and read them back."""
     lines = _silver(spark, folder)
     target = f"{run_folder(spark, 'csv-export')}/order_lines"
     write_csv(lines, target)
-    write_csv(lines, target)
     return read_csv_exact(spark, target, SILVER_ORDER_SCHEMA)
 
 
