@@ -1,4 +1,4 @@
-"""Bronze, silver and quality jobs of the lakehouse, and its daily refresh entry point.
+"""Bronze, silver and quality jobs of the lakehouse.
 
 Bronze tables hold landed records as text; silver tables hold typed rows;
 the quality suite checks the layer tables against the rules table and
@@ -7,23 +7,18 @@ appends its report to a check log.
 
 from __future__ import annotations
 
-import datetime as dt
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import changes as cdc
 from orderlake.operators.catalog import PRODUCT_COLUMNS, type_products
 from orderlake.operators.events import BRONZE_EVENT_COLUMNS, earliest_copies, type_events
 from orderlake.functions.dates import parse_event_time
 from orderlake.functions.text import normalize_region, number_or_null
-from orderlake.operators.gold import gold_orders
 from orderlake.operators.joins import lookup_join
 from orderlake.plans.events import TYPED_EVENTS_SQL
 from orderlake.operators.quality import RESULT_SCHEMA, checks_from_rules, metric_check, run_checks
-from orderlake.session import path_exists, run_folder
-from orderlake.sinks.tables import append_table, publish
+from orderlake.session import run_folder
+from orderlake.sinks.tables import publish
 from orderlake.sources.files import read_csv_raw, read_jsonl_raw
 from orderlake.sources.lake import read_lake_table
 
@@ -227,17 +222,6 @@ def layer_tables(spark: SparkSession, folder: str, gold: DataFrame | None = None
     }
 
 
-def run_quality_suite(
-    spark: SparkSession, rules: DataFrame, tables: dict[str, DataFrame], log_path: str | None = None
-) -> DataFrame:
-    """Run every enabled rule; with ``log_path``, append the report to the check log there."""
-    report = run_checks(spark, checks_from_rules(rules), tables)
-    if log_path is None:
-        return report
-    append_table(report, "check_log", log_path)
-    return spark.read.schema(RESULT_SCHEMA).parquet(log_path)
-
-
 def quality_suite_run(spark: SparkSession, folder: str) -> DataFrame:
     """PASSED, FAILED or ERROR per enabled quality rule, appended to a new check log."""
     rules = read_lake_table(spark, folder, "quality_rules")
@@ -245,76 +229,3 @@ def quality_suite_run(spark: SparkSession, folder: str) -> DataFrame:
     report = run_checks(spark, checks_from_rules(rules), layer_tables(spark, folder))
     report.write.mode("append").parquet(log_path)
     return spark.read.schema(RESULT_SCHEMA).parquet(log_path)
-
-
-# Steps of the daily refresh, in order.
-REFRESH_STEPS = ("bronze_events", "bronze_products", "silver_events", "silver_products", "gold_sync",
-                 "quality_suite", "error_log")
-REFRESH_REPORT_SCHEMA = "step string, status string, rows bigint, seconds double, finished_at timestamp"
-
-
-def daily_refresh(
-    spark: SparkSession,
-    folder: str,
-    event_landing: str,
-    product_landing: str,
-    state: str,
-) -> DataFrame:
-    """Run bronze loads, silver promotion, gold sync, the quality suite and error-log collection in order.
-
-    Each finished step appends a row to the run report under ``state``; a
-    rerun with the same ``state`` skips the steps already reported and
-    resumes with the first unfinished one. Gold keeps its own mark, so its
-    sync also resumes where it stopped.
-    """
-    from orderlake.plans.errors import collect_errors
-
-    report_path = f"{state}/report"
-    done = set()
-    if path_exists(spark, report_path):
-        done = {r[0] for r in spark.read.schema(REFRESH_REPORT_SCHEMA).parquet(report_path).select("step").collect()}
-    lake = f"{state}/lake"
-    tables: dict[str, DataFrame] = {}
-
-    def finish(step: str, rows: int, start: float) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(step, "DONE", int(rows), float(time.perf_counter() - start), now)]
-        spark.createDataFrame(row, REFRESH_REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(report_path)
-
-    for step in REFRESH_STEPS:
-        start = time.perf_counter()
-        if step == "bronze_events":
-            if step not in done:
-                finish(step, load_bronze_events(spark, event_landing, lake).count(), start)
-            tables["bronze_order_events"] = spark.table("bronze.bronze_order_events")
-        elif step == "bronze_products":
-            if step not in done:
-                finish(step, load_bronze_products(spark, product_landing, lake).count(), start)
-            tables["bronze_products"] = spark.table("bronze.bronze_products")
-        elif step == "silver_events":
-            if step not in done:
-                finish(step, promote_events(spark, tables["bronze_order_events"], lake).count(), start)
-            tables["silver_order_events"] = spark.table("silver.silver_order_events")
-        elif step == "silver_products":
-            if step not in done:
-                name = publish(type_products(tables["bronze_products"]), "silver", "silver_products", lake)
-                finish(step, spark.table(name).count(), start)
-            tables["silver_products"] = spark.table("silver.silver_products")
-        elif step == "gold_sync":
-            gold_state = f"{state}/gold"
-            cdc.initialise(spark, gold_state, gold_orders(read_lake_table(spark, folder, "silver_orders")), 1)
-            gold, _ = cdc.sync(spark, gold_state, read_lake_table(spark, folder, "order_changes").select(
-                *cdc.CHANGE_COLUMNS), cdc.ORDER_LINE_KEY, gold_orders)
-            tables["gold_orders"] = gold
-            if step not in done:
-                finish(step, gold.count(), start)
-        elif step == "quality_suite":
-            tables["silver_orders"] = read_lake_table(spark, folder, "silver_orders")
-            if step not in done:
-                rules = read_lake_table(spark, folder, "quality_rules")
-                report = run_quality_suite(spark, rules, tables, f"{state}/check_log")
-                finish(step, report.count(), start)
-        elif step == "error_log" and step not in done:
-            logged = collect_errors(spark, read_lake_table(spark, folder, "job_errors"), root=state)
-            finish(step, logged.count(), start)
-    return spark.read.schema(REFRESH_REPORT_SCHEMA).parquet(report_path)
