@@ -313,6 +313,49 @@ def read_mark(spark: SparkSession, marks_path: str):
     return None if top is None else (int(top["version"]), top["table_path"])
 
 
+def store_decided(spark: SparkSession, state_path: str, part: str, changes: DataFrame, keys=ORDER_LINE_KEY) -> DataFrame:
+    """Keep the decisive rows of ``changes`` beside the table under ``state_path``, and return them as read from there.
+
+    A repeated step replaces its ``part``. The rows count once a mark names their version.
+    """
+    path = f"{state_path}/decided/part={part}"
+    decisive_changes(changes, keys).select(*CHANGE_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.schema(CHANGE_SCHEMA).parquet(path)
+
+
+def current_table(
+    spark: SparkSession, state_path: str, keys=ORDER_LINE_KEY, shape: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The table under ``state_path`` at its mark: the base as last written, with the rows decided since then applied."""
+    mark = read_mark(spark, f"{state_path}/marks")
+    if mark is None:
+        raise RuntimeError(f"no table has been initialised under {state_path}")
+    version, table_path = mark
+    base = spark.read.parquet(table_path)
+    if not path_exists(spark, f"{state_path}/decided"):
+        return base
+    marks = read_marks(spark, f"{state_path}/marks").filter(F.col("table_path") == table_path)
+    written_at = marks.agg(F.min("version")).first()[0]
+    # Rows of the base's own version count too: a stream may bring the rest of that version later.
+    since = F.col("_commit_version").between(written_at, version)
+    decided = spark.read.schema(CHANGE_SCHEMA).parquet(f"{state_path}/decided").select(*CHANGE_COLUMNS).filter(since)
+    return apply_changes(base, decided, keys, shape)
+
+
+def fold_changes(
+    spark: SparkSession, state_path: str, keys=ORDER_LINE_KEY, shape: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Write the table under ``state_path`` anew with all applied changes in it, so that reads needn't apply them.
+
+    Syncs never need it. Call it when the changed rows have grown to a good part of the table.
+    """
+    version, _ = read_mark(spark, f"{state_path}/marks")
+    target = f"{state_path}/tables/v{int(version):09d}-{uuid.uuid4().hex}"
+    current_table(spark, state_path, keys, shape).write.mode("errorifexists").parquet(target)
+    store_mark(spark, f"{state_path}/marks", version, target)
+    return spark.read.parquet(target)
+
+
 def sync(
     spark: SparkSession,
     state_path: str,
@@ -325,8 +368,9 @@ def sync(
     """Bring the table kept under ``state_path`` up to date with the unprocessed versions of ``log``.
 
     Reads only versions above the stored mark (up to ``up_to`` if given),
-    writes the merged table to a new location below ``state_path`` and then
-    appends the new mark. A stop before the mark is written leaves the old
+    writes their decisive rows below ``state_path`` and then appends the new
+    mark; the table itself is not rewritten, whatever its size
+    (see :func:`fold_changes`). A stop before the mark is written leaves the old
     mark in place, so a rerun repeats the same step and gets the same table.
     Returns the table and the version it reflects. ``stats`` are stored
     with the mark.
@@ -336,16 +380,13 @@ def sync(
     if mark is None:
         raise RuntimeError(f"no table has been initialised under {state_path}")
     version, table_path = mark
-    table = spark.read.parquet(table_path)
     pending = changes_between(log, version + 1, up_to)
     top = pending.agg(F.max("_commit_version")).first()[0]
-    if top is None:
-        return table, version
-    merged = apply_changes(table, pending, keys, shape)
-    target = f"{state_path}/tables/v{int(top):09d}-{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(target)
-    store_mark(spark, marks, int(top), target, stats)
-    return spark.read.parquet(target), int(top)
+    if top is not None:
+        store_decided(spark, state_path, f"v{int(top):09d}", pending, keys)
+        version = int(top)
+        store_mark(spark, marks, version, table_path, stats)
+    return current_table(spark, state_path, keys, shape), version
 
 
 def initialise(spark: SparkSession, state_path: str, table: DataFrame, version: int) -> str:

@@ -8,7 +8,6 @@ marks; every sync writes a new table version and only then its mark.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,25 +182,25 @@ def apply_stepwise(spark: SparkSession, state: str, log: DataFrame) -> DataFrame
     """Apply each version above the stored mark alone, in order, storing a mark and report per version.
 
     The loop runs over version numbers only; every step is a few
-    distributed jobs: the report aggregate and the write of the new gold
-    version, both from the version's decisive rows, then the append of the
-    mark, which carries the report. A stopped run resumes after its last
-    stored mark.
+    distributed jobs: the write of the version's decisive rows, the report
+    aggregate over them, and the append of the mark, which carries the
+    report. Gold itself isn't rewritten. A stopped run resumes after its
+    last stored mark.
     """
     marks = f"{state}/marks"
     version, table_path = cdc.read_mark(spark, marks)
     pending = log.filter(F.col("_commit_version") > version).select("_commit_version").distinct()
     versions = [r[0] for r in pending.orderBy("_commit_version").collect()]
     last = cdc.read_marks(spark, marks).filter(F.col("version") == version).select("rows").first()
-    gold_rows = last["rows"] if last is not None and last["rows"] is not None else spark.read.parquet(table_path).count()
+    if last is not None and last["rows"] is not None:
+        gold_rows = last["rows"]
+    else:
+        gold_rows = cdc.current_table(spark, state, cdc.ORDER_LINE_KEY, gold_orders).count()
     for step_version in versions:
-        before = spark.read.parquet(table_path)
+        before = cdc.current_table(spark, state, cdc.ORDER_LINE_KEY, gold_orders)
         step = cdc.changes_between(log, step_version, step_version)
-        decided = cdc.decisive_changes(step, cdc.ORDER_LINE_KEY)
+        decided = cdc.store_decided(spark, state, f"v{int(step_version):09d}", step)
         stats = step_report(before, decided, gold_rows)
-        merged = cdc.apply_decided(before, decided, cdc.ORDER_LINE_KEY, gold_orders)
-        table_path = f"{state}/tables/v{int(step_version):09d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(table_path)
         cdc.store_mark(spark, marks, int(step_version), table_path, stats)
         gold_rows = stats["rows"]
     reports = cdc.read_marks(spark, marks).filter(F.col("inserted").isNotNull())

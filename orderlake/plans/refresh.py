@@ -66,7 +66,7 @@ def refresh(spark: SparkSession, state: str, run: str, arrived: dict[str, DataFr
             "bronze_products": spark.read.parquet(part("bronze/products")),
             "silver_products": spark.read.parquet(part("silver/products")),
             "silver_orders": arrived["silver_orders"],
-            "gold_orders": spark.read.parquet(cdc.read_mark(spark, f"{gold_state}/marks")[1]),
+            "gold_orders": cdc.current_table(spark, gold_state, cdc.ORDER_LINE_KEY, gold_orders),
         }
         return add("check_log", run_checks(spark, checks_from_rules(arrived["quality_rules"]), tables))
 

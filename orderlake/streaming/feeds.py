@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ def apply_change_stream(spark: SparkSession, changes: DataFrame, state_path: str
     Each micro-batch applies its rows whose version is at least the stored
     mark: a version split across micro-batches is applied part by part, and
     a version arriving again after a later one was applied is ignored. The
-    mark is stored with each new gold version, after its write, so a rerun
+    mark is stored after the write of the batch's decisive rows, so a rerun
     micro-batch repeats a step that is harmless to repeat.
     """
 
@@ -30,10 +28,8 @@ def apply_change_stream(spark: SparkSession, changes: DataFrame, state_path: str
         top = fresh.agg(F.max("_commit_version")).first()[0]
         if top is None:
             return
-        merged = cdc.apply_changes(spark.read.parquet(table_path), fresh, cdc.ORDER_LINE_KEY, gold_orders)
-        target = f"{state_path}/tables/v{int(top):09d}-b{int(batch_id):09d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(target)
-        cdc.store_mark(spark, marks, int(max(top, version)), target)
+        cdc.store_decided(spark, state_path, f"b{int(batch_id):09d}", fresh)
+        cdc.store_mark(spark, marks, int(max(top, version)), table_path)
 
     writer = changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_available(writer)

@@ -124,6 +124,12 @@ def test_sync_reads_only_versions_above_the_mark_and_is_idempotent(spark, sf001)
     assert third.exceptAll(second).count() == 0 and second.exceptAll(third).count() == 0
     rebuilt = gold_orders(jobs.snapshot_as_of(silver, log, 25)).select(*GOLD_COLUMNS)
     assert rebuilt.exceptAll(third.select(*GOLD_COLUMNS)).count() == 0
+    # The syncs left the table as it was; folding writes it once, with equal rows.
+    assert cdc.read_marks(spark, f"{state}/marks").select("table_path").distinct().count() == 1
+    folded = cdc.fold_changes(spark, state, cdc.ORDER_LINE_KEY, gold_orders)
+    again = cdc.current_table(spark, state, cdc.ORDER_LINE_KEY, gold_orders)
+    for table in (folded, again):
+        assert table.exceptAll(third).count() == 0 and third.exceptAll(table).count() == 0
 
 
 def test_change_range_rejects_start_after_end(spark, sf001):
