@@ -184,6 +184,27 @@ def test_replies_are_ordered_by_their_quotes(spark):
     assert quotations.reply_order(frame.limit(0)).count() == 0
 
 
+def test_replies_to_repeated_lines_keep_their_order(spark):
+    # Made-up conversations, whose turns quote the two before them, under ids in both orders.
+    talks = [["Why?", "So.", "Continue", "More.", "Continue", "The end."], ["Yes", "Yes", "No", "Thanks\nYes", "Yes", "Bye"]]
+    made = []
+    for k, turns in enumerate(talks * 2):
+        for turn, text in enumerate(turns):
+            for back in (1, 2):
+                if turn >= back:
+                    text += "".join(f"\n{'>' * back} {line}" for line in turns[turn - back].split("\n"))
+            made.append((k, turn if k < 2 else 9 - turn, "user", text))
+    # A circle of equal exchanges, with a reply to it.
+    made += [(9, 1, "user", "a\n> b"), (9, 2, "user", "b\n> a"), (9, 3, "user", "c\n> b\n>> a")]
+    frame = spark.createDataFrame(made, "conversation long, message long, role string, text string")
+    found = {(r.conversation, r.message): r for r in quotations.reply_order(frame).collect()}
+    for k in range(4):
+        ids = [turn if k < 2 else 9 - turn for turn in range(6)]
+        assert [found[k, m].position for m in ids] == list(range(6))
+        assert [found[k, m].reply_to for m in ids] == [None, *ids[:-1]]
+    assert [(found[9, m].reply_to, found[9, m].position) for m in (1, 2, 3)] == [(None, 0), (1, 1), (2, 2)]
+
+
 def test_toxic_and_poor_texts_are_told_apart(spark, docs, none):
     draw = random.Random(4)
     insults = ["blockhead", "numbskull", "halfwit"]  # stand-ins, made up for the test
