@@ -9,7 +9,7 @@ from orderlake.llm.frames import documents, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents without letters and those in none of the languages that the documents are labelled with."""
     return language.with_language(docs)
 
 

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -106,6 +107,21 @@ def test_language_of_odd_rows(docs, none):
     assert language.codewords(12).shape[0] == 12 and language.codewords(1).shape == (1, 0)
 
 
+def test_texts_in_no_known_language_go(spark):
+    draw = random.Random(5)
+    french = "le chat et la maison sont dans une rue avec des arbres qui ne sont pas très grands mais beaux".split()
+    spanish = "el gato y la casa están en una calle con los árboles que no son muy grandes pero sí hermosos".split()
+    words = {"en": ENGLISH, "de": GERMAN, "fr": french, "es": spanish}
+    made = [(k, " ".join(draw.choice(words[lang]) for _ in range(80)), lang) for k, lang in enumerate([*words] * 150)]
+    # Made up for the test: random letters and a language without labels.
+    odd = ["".join(draw.choice("bcdfghjklmnpqrstvwxz ") for _ in range(400)), "мы сегодня идем гулять в парк " * 14]
+    made += [(1000 + k, text, None) for k, text in enumerate(odd)] + [(2000, "12 34", "en")]
+    frame = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.with_language(frame).collect()} == set(range(600))
+    unlabelled = frame.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.with_language(unlabelled).collect()} == {*range(600), 1000, 1001}
+
+
 def test_benchmark_windows_equal_a_search_of_all_places(spark, docs, none):
     texts = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
     items = [(1, " ".join(texts[7].upper().split()[5:25])), (1, texts[8][:60]), (2, "late again"), (3, None), (None, ""), (4, "zzz")]
