@@ -24,7 +24,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that sources, languages and kinds of text have their target shares of tokens."""
+    """Draw or repeat documents so that sources, languages and kinds of text have their target shares of tokens."""
     return mixing.mixed_documents(docs)
 
 

@@ -4,7 +4,8 @@ Wanted shares are stated for each of these by itself. Iterative proportional
 fitting finds token weights for their combinations that meet all of them at once
 and stay as close as possible to the data: the weights of each source are scaled
 to its target, then those of each language, then those of each kind, again and
-again. Documents are then drawn with the probability that yields those weights.
+again. Documents are then drawn, or repeated where they are scarce, at the rate
+that yields those weights within a budget of tokens.
 """
 
 from __future__ import annotations
@@ -69,20 +70,23 @@ def rake(cells: DataFrame, columns: list[str], tolerance: float = 0.005, most_ro
     return cells
 
 
-def mixing_rates(docs: DataFrame, powers: dict[str, float] = POWERS) -> DataFrame:
-    """The documents with ``tokens``, ``mix_probability`` and ``mixed``, whether the draw takes them.
+def mixing_rates(docs: DataFrame, powers: dict[str, float] = POWERS, budget: float | None = None) -> DataFrame:
+    """The documents with ``tokens``, ``mix_rate`` and ``copies``, how often the mix has them.
 
-    The probability is a combination's weight over its tokens, relative to the
-    largest such ratio, so that every expected share is met without repeating a
-    document. The draw is a hash of ``doc_id`` and text: it is the same on every
-    run, and equal rows are taken or left together.
+    The rates make the mix ``budget`` tokens large, or as large as the documents
+    if that is None. A rate is a combination's weight over its tokens: below 1,
+    its documents are drawn with that probability; above, each is taken as often
+    as the whole part says and drawn once more with the rest as probability. So a
+    small combination with a large share repeats its own documents and costs the
+    others none. The draw is a hash of ``doc_id`` and text: it is the same on
+    every run, and equal rows get equal copies.
 
     Null sources and languages are values of their own. Null and empty texts
     have no tokens, no weight and are never taken. An empty table gives an empty
     result. All rows and columns stay; columns with the new names are replaced.
     """
     marked = docs.select(
-        *(F.col(f"`{name}`") for name in docs.columns if name not in ("tokens", "mix_probability", "mixed")),
+        *(F.col(f"`{name}`") for name in docs.columns if name not in ("tokens", "mix_rate", "copies")),
         token_count(F.col("text")).alias("tokens"),
         F.struct(
             F.coalesce("source", F.lit("")).alias("source"),
@@ -99,23 +103,25 @@ def mixing_rates(docs: DataFrame, powers: dict[str, float] = POWERS) -> DataFram
         whole = shares.agg(F.sum("share")).first()[0] or 1.0
         aimed = aimed.join(shares.select(column, (F.col("share") * total / whole).alias(f"target_{column}")), column)
     rates = rake(stored(aimed, "mixing-targets"), list(powers)).select(F.struct(*CELL).alias("_cell"), (F.col("weight") / F.col("tokens")).alias("rate"))
-    highest = rates.agg(F.max("rate")).first()[0] or 1.0
+    scale = 1.0 if budget is None else budget / (total or 1.0)
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id", "text"), F.lit(1 << 52)) / float(1 << 52)
-    chance = F.when(F.col("tokens") > 0, F.coalesce(F.col("rate") / highest, F.lit(0.0))).otherwise(0.0)
+    whole = F.floor("mix_rate")
+    rate = F.when(F.col("tokens") > 0, F.coalesce(F.col("rate") * scale, F.lit(0.0))).otherwise(0.0)
     return (
         marked.join(rates, "_cell", "left")
-        .withColumn("mix_probability", chance)
-        .withColumn("mixed", draw < F.col("mix_probability"))
+        .withColumn("mix_rate", rate)
+        .withColumn("copies", (whole + (draw < F.col("mix_rate") - whole).cast("int")).cast("int"))
         .drop("_cell", "rate")
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """A sample of the documents whose tokens have the target shares."""
-    found = mixing_rates(set_aside(docs, ["tokens", "mix_probability", "mixed", "rate", "_cell"]))
-    return put_back(found.where("mixed"), docs.columns)
+def mixed_documents(docs: DataFrame, budget: float | None = None) -> DataFrame:
+    """The documents, each as often as the mix has it, so that their tokens have the target shares."""
+    found = mixing_rates(set_aside(docs, ["tokens", "mix_rate", "copies", "rate", "_cell", "_copy"]), budget=budget)
+    taken = found.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return put_back(taken, docs.columns)
 
 
 def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens, probability and draw of every document."""
+    """Tokens, rate and copies of every document."""
     return mixing_rates(documents(spark, folder).drop("n_chars")).drop("text")

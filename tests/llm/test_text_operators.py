@@ -166,16 +166,28 @@ def test_mixing_meets_its_targets(docs, none):
     found = mixing.mixing_rates(even).collect()
     sums = {}
     for row in found:
-        sums[row.source or ""] = [a + b for a, b in zip(sums.get(row.source or "", (0, 0)), (row.tokens, row.tokens * row.mix_probability))]
+        sums[row.source or ""] = [a + b for a, b in zip(sums.get(row.source or "", (0, 0)), (row.tokens, row.tokens * row.mix_rate))]
     wanted = {k: before**0.5 for k, (before, _) in sums.items()}
     total, whole = sum(after for _, after in sums.values()), sum(wanted.values())
     assert all(abs(after / total - wanted[k] / whole) < 0.02 for k, (_, after) in sums.items())
-    assert all(0 <= row.mix_probability <= 1 for row in found) and len(found) == even.count()
+    assert all(0 <= row.mix_rate and row.copies - row.mix_rate < 1 and row.mix_rate - row.copies < 1 for row in found)
+    assert len(found) == even.count() and abs(total / sum(before for before, _ in sums.values()) - 1) < 0.01
     kept = mixing.mixed_documents(docs)
     assert kept.columns == docs.columns and {r.tokens for r in kept.collect()} <= {"t"}
     assert mixing.mixing_rates(none).count() == 0
 
 
+def test_a_small_source_costs_the_others_no_documents(spark):
+    made = [(k, f"{k} " + "word " * 50, "en", "small" if k < 4 else "large") for k in range(2000)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
+    found = mixing.mixing_rates(frame).collect()
+    assert all(row.copies >= 2 for row in found if row.source == "small")
+    assert sum(row.copies > 0 for row in found if row.source == "large") > 1800
+    mixed = mixing.mixed_documents(frame)
+    assert mixed.columns == frame.columns and mixed.count() == sum(row.copies for row in found)
+    assert abs(mixing.mixed_documents(frame, budget=52 * 1000).count() - 1000) < 100
+
+
 def test_lines_of_many_sites_go(spark, none):
     notice = "All rights reserved by the makers of this page."
     made = [(k, f"Own line number {k} of this page\n{notice}\nshort", None, f"s{k}") for k in range(12)]
