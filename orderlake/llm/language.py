@@ -98,7 +98,10 @@ def length_class(text: str) -> int:
 
 
 def loss_limits(examples: DataFrame, model: LanguageModel) -> dict[int, float]:
-    """The largest loss per bit that a text in one of the languages has, by length, from labelled examples."""
+    """The largest loss per bit that a text in the languages has, by length, from labelled examples.
+
+    A text in two of them leaves open the bits in which they differ, so no limit is below the loss of that.
+    """
     shared = examples.sparkSession.sparkContext.broadcast(model)
 
     def measure(rows: dict[str, list]) -> dict[str, list]:
@@ -108,7 +111,8 @@ def loss_limits(examples: DataFrame, model: LanguageModel) -> dict[int, float]:
     usual = map_slices(examples.select("text"), measure, "size int, loss double").groupBy("size").agg(
         F.percentile_approx("loss", 0.99).alias("loss"), F.count("*").alias("n")
     )
-    return {row["size"]: SLACK * row.loss for row in usual.where(F.col("n") >= LEAST_LABELLED).collect()}
+    apart = (model.code[:, None] != model.code[None]).mean(axis=2).max() if model.code.size else 0.0
+    return {row["size"]: max(SLACK * row.loss, np.log(2) * apart + row.loss) for row in usual.where(F.col("n") >= LEAST_LABELLED).collect()}
 
 
 def fit_languages(labelled: DataFrame, sample_docs: int = 2000) -> LanguageModel:

@@ -116,10 +116,11 @@ def test_texts_in_no_known_language_go(spark):
     # Made up for the test: random letters and a language without labels.
     odd = ["".join(draw.choice("bcdfghjklmnpqrstvwxz ") for _ in range(400)), "мы сегодня идем гулять в парк " * 14]
     made += [(1000 + k, text, None) for k, text in enumerate(odd)] + [(2000, "12 34", "en")]
+    made += [(600, f"{made[0][1]} {made[2][1]}", "en")]  # half English, half French
     frame = spark.createDataFrame(made, "doc_id long, text string, lang string")
-    assert {r.doc_id for r in language.with_language(frame).collect()} == set(range(600))
+    assert {r.doc_id for r in language.with_language(frame).collect()} == set(range(601))
     unlabelled = frame.withColumn("lang", F.lit(None).cast("string"))
-    assert {r.doc_id for r in language.with_language(unlabelled).collect()} == {*range(600), 1000, 1001}
+    assert {r.doc_id for r in language.with_language(unlabelled).collect()} == {*range(601), 1000, 1001}
 
 
 def test_benchmark_windows_equal_a_search_of_all_places(spark, docs, none):
