@@ -22,7 +22,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.session import path_exists
@@ -324,14 +324,26 @@ def store_decided(spark: SparkSession, state_path: str, part: str, changes: Data
 
 
 def current_table(
-    spark: SparkSession, state_path: str, keys=ORDER_LINE_KEY, shape: Callable[[DataFrame], DataFrame] | None = None
+    spark: SparkSession,
+    state_path: str,
+    keys=ORDER_LINE_KEY,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """The table under ``state_path`` at its mark: the base as last written, with the rows decided since then applied."""
+    """The table under ``state_path`` at its mark: the base as last written, with the rows decided since then applied.
+
+    With ``only``, a small frame of keys, just their rows are read and decided.
+    """
+    from orderlake.operators.joins import lookup_join
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if only is None else lookup_join(rows, only, list(keys), "left_semi").select(*rows.columns)
+
     mark = read_mark(spark, f"{state_path}/marks")
     if mark is None:
         raise RuntimeError(f"no table has been initialised under {state_path}")
     version, table_path = mark
-    base = spark.read.parquet(table_path)
+    base = wanted(spark.read.parquet(table_path))
     if not path_exists(spark, f"{state_path}/decided"):
         return base
     marks = read_marks(spark, f"{state_path}/marks").filter(F.col("table_path") == table_path)
@@ -339,7 +351,7 @@ def current_table(
     # Rows of the base's own version count too: a stream may bring the rest of that version later.
     since = F.col("_commit_version").between(written_at, version)
     decided = spark.read.schema(CHANGE_SCHEMA).parquet(f"{state_path}/decided").select(*CHANGE_COLUMNS).filter(since)
-    return apply_changes(base, decided, keys, shape)
+    return apply_changes(base, wanted(decided), keys, shape)
 
 
 def fold_changes(
@@ -400,6 +412,32 @@ def initialise(spark: SparkSession, state_path: str, table: DataFrame, version:
     return state_path
 
 
+def line_history(snapshot: DataFrame, log: DataFrame, keys=ORDER_LINE_KEY) -> DataFrame:
+    """Every state that a row of the snapshot or an insert or postimage of the log gave its key, with its versions.
+
+    A state holds from ``valid_from_version`` until the next version that changes
+    or deletes its key, ``valid_to_version``, which is null for current ones. Exact
+    repeats of a change count once. Rows of the snapshot whose key has a null
+    part can't be changed and stay current; such change rows are left out.
+    """
+    payload = snapshot.columns
+    full = F.lit(True)
+    for key in keys:
+        full = full & F.col(key).isNotNull()
+    first = snapshot.select(*payload, F.lit(0).cast("bigint").alias("_version"), F.lit(True).alias("_state"))
+    changed = log.filter(F.col("_change_type").isin(*DECISIVE_TYPES) & full).distinct()
+    later = changed.select(*payload, F.col("_commit_version").alias("_version"), (F.col("_change_type") != "delete").alias("_state"))
+    by_key = Window.partitionBy(*keys).orderBy("_version").rangeBetween(1, Window.unboundedFollowing)
+    states = first.filter(full).unionAll(later).withColumn("_next", F.min("_version").over(by_key)).filter("_state")
+    unkeyed = first.filter(~full).withColumn("_next", F.lit(None).cast("bigint"))
+    return states.unionAll(unkeyed).select(
+        *payload,
+        F.col("_version").alias("valid_from_version"),
+        F.col("_next").alias("valid_to_version"),
+        F.col("_next").isNull().alias("is_current"),
+    )
+
+
 def write_change_version(changes: DataFrame, log_path: str) -> None:
     """Store change rows partitioned by version, replacing any earlier attempt of those versions.
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators import buckets
 from orderlake.operators import changes as cdc
 from orderlake.operators.events import exact_sum
 from orderlake.operators.gold import GOLD_COLUMNS, gold_orders
@@ -171,6 +172,37 @@ def gold_orders_incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
 GOLD_ORDERS_INCREMENTAL_SYNC_SQL = snapshot_sql(10**9) + GOLD_OF_SNAPSHOT_SQL
 
 
+def gold_sync_by_bucket(spark: SparkSession, folder: str, n_buckets: int = buckets.DEFAULT_BUCKETS) -> DataFrame:
+    """Gold kept in hash buckets of the order-line key and synced by rewriting only the buckets with changed keys."""
+    state = run_folder(spark, "gold-buckets")
+    buckets.start_buckets(spark, state, gold_orders(_silver(spark, folder)), FIRST_PROCESSED_VERSION, n_buckets)
+    buckets.sync_buckets(spark, state, _log(spark, folder), gold_orders)
+    return buckets.read_buckets(spark, state)
+
+
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every order line and the versions between which it held."""
+    return cdc.line_history(_silver(spark, folder).select(*cdc.SILVER_COLUMNS), _log(spark, folder))
+
+
+ORDER_LINE_HISTORY_SQL = """
+WITH changes AS (
+  SELECT DISTINCT * FROM order_changes
+  WHERE _change_type IN ('insert', 'update_postimage', 'delete') AND order_number IS NOT NULL AND product_id IS NOT NULL
+), states AS (
+  SELECT *, CAST(0 AS BIGINT) AS valid_from_version FROM silver_orders
+  UNION ALL
+  SELECT * EXCLUDE (_change_type, _commit_version, _commit_timestamp), _commit_version FROM changes WHERE _change_type <> 'delete'
+), ended AS (
+  SELECT order_number, order_date, qty_ordered, unit_price, status, product_id, product_line_id, country, valid_from_version,
+         (SELECT MIN(_commit_version) FROM changes c WHERE c.order_number = s.order_number AND c.product_id = s.product_id
+            AND c._commit_version > s.valid_from_version) AS valid_to_version
+  FROM states s
+)
+SELECT *, valid_to_version IS NULL AS is_current FROM ended
+"""
+
+
 def gold_sync_stepwise(spark: SparkSession, folder: str) -> DataFrame:
     """Apply change versions to gold one at a time, reporting gold's size and key changes after each."""
     state = run_folder(spark, "gold-stepwise")
@@ -181,8 +213,8 @@ def gold_sync_stepwise(spark: SparkSession, folder: str) -> DataFrame:
 def apply_stepwise(spark: SparkSession, state: str, log: DataFrame) -> DataFrame:
     """Apply each version above the stored mark alone, in order, storing a mark and report per version.
 
-    The loop runs over version numbers only; every step is a few
-    distributed jobs: the write of the version's decisive rows, the report
+    The loop runs over version numbers only; every step reads gold and earlier
+    changes for its own keys alone, in a few distributed jobs: the write of the version's decisive rows, the report
     aggregate over them, and the append of the mark, which carries the
     report. Gold itself isn't rewritten. A stopped run resumes after its
     last stored mark.
@@ -197,9 +229,10 @@ def apply_stepwise(spark: SparkSession, state: str, log: DataFrame) -> DataFrame
     else:
         gold_rows = cdc.current_table(spark, state, cdc.ORDER_LINE_KEY, gold_orders).count()
     for step_version in versions:
-        before = cdc.current_table(spark, state, cdc.ORDER_LINE_KEY, gold_orders)
         step = cdc.changes_between(log, step_version, step_version)
         decided = cdc.store_decided(spark, state, f"v{int(step_version):09d}", step)
+        changed = decided.select(*cdc.ORDER_LINE_KEY)
+        before = cdc.current_table(spark, state, cdc.ORDER_LINE_KEY, gold_orders, only=changed)
         stats = step_report(before, decided, gold_rows)
         cdc.store_mark(spark, marks, int(step_version), table_path, stats)
         gold_rows = stats["rows"]

@@ -134,13 +134,12 @@ ALERT_COLUMNS = ("order_id", "region", "product_id", "delivered_at")
 
 
 def delayed_delivery_alerts(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Append one alert per order with a delayed delivery, the first time one arrives.
+    """Append an alert for each order with a delayed delivery, and a new version of it when an earlier time arrives.
 
-    Each micro-batch keeps, per order, the earliest readable delivery time
-    of its delayed deliveries, drops orders already alerted in earlier
-    micro-batches (an anti join keyed by order id) and writes the rest into
-    the micro-batch's own partition, so a rerun batch replaces its own
-    alerts and a redelivered copy never adds a second alert.
+    Each micro-batch keeps, per order, the earliest readable time of its delayed
+    deliveries. Orders whose alert has that time or an earlier one are dropped,
+    so redelivered copies add nothing. The rest goes into the micro-batch's own
+    partition, which a rerun replaces. :func:`delayed_deliveries` reads one row per order.
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -148,20 +147,29 @@ def delayed_delivery_alerts(spark: SparkSession, stream: DataFrame, table_path:
         delayed = typed.filter(
             (F.col("event_type") == "ORDER_DELIVERED") & (F.col("is_delayed") == F.lit(True)) & F.col("order_id").isNotNull()
         )
-        per_order = delayed.groupBy("order_id").agg(
-            F.min("region").alias("region"),
-            F.min("product_id").alias("product_id"),
-            F.min("event_timestamp").alias("delivered_at"),
-        )
+        per_order = _per_order(delayed, "event_timestamp")
         if _exists(spark, table_path):
-            earlier = spark.read.parquet(table_path).filter(F.col("_batch") < batch_id).select("order_id")
-            per_order = per_order.join(earlier, "order_id", "left_anti")
+            earlier = spark.read.parquet(table_path).filter(F.col("_batch") < batch_id)
+            known = earlier.groupBy("order_id").agg(F.min("delivered_at").alias("_known"))
+            news = F.col("_known").isNull() | (F.col("delivered_at") < F.col("_known"))
+            first = F.col("_alerted").isNull() | (F.col("delivered_at").isNotNull() & news)
+            per_order = per_order.join(known.withColumn("_alerted", F.lit(True)), "order_id", "left").filter(first)
         write_batch_partition(per_order.select(*ALERT_COLUMNS), table_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     run_available(writer)
 
 
+def _per_order(deliveries: DataFrame, time: str) -> DataFrame:
+    columns = {"region": "region", "product_id": "product_id", time: "delivered_at"}
+    return deliveries.groupBy("order_id").agg(*(F.min(source).alias(name) for source, name in columns.items()))
+
+
+def delayed_deliveries(alerts: DataFrame) -> DataFrame:
+    """One row per order of the alert table, with the earliest time of all its versions."""
+    return _per_order(alerts, "delivered_at").select(*ALERT_COLUMNS)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     from orderlake.session import path_exists
 

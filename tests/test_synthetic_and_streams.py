@@ -145,3 +145,18 @@ def test_late_arrivals_close_hours_once_the_watermark_passes(spark, scratch):
     second = hours[ten + dt.timedelta(hours=1)]
     assert (second.rows, second.late_rows, second.unreadable) == (1, 0, 0)
     assert abs(second.max_lateness_hours - 0.5) < 1e-9
+
+
+def test_delay_alerts_keep_the_earliest_readable_time(spark, scratch):
+    # Made-up deliveries of two orders: an unreadable time first, then a late one, an early one and a copy of it.
+    schema = ("event_id string, event_type string, event_timestamp string, order_id string, user_id string, "
+              "product_id string, region string, price string, is_delayed string, is_returned string")
+    landing, alerts, checkpoint = (os.path.join(scratch, p) for p in ("landing", "alerts", "ck"))
+    for i, time in enumerate(("soon", "2024-01-05 10:00:00", "2024-01-03 10:00:00", "2024-01-03 10:00:00")):
+        rows = [(f"e{i}", "ORDER_DELIVERED", time, order, "u", "p", "SP", "1.0", "true", None) for order in ("o1", "o2")[: 1 + (i == 0)]]
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(landing, f"w{i}"))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        streams.delayed_delivery_alerts(spark, stream, alerts, checkpoint)
+    table = spark.read.parquet(alerts)
+    found = {r.order_id: r.delivered_at for r in streams.delayed_deliveries(table).collect()}
+    assert found == {"o1": dt.datetime(2024, 1, 3, 10), "o2": None} and table.count() == 4
