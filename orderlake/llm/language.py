@@ -4,14 +4,13 @@ Each language has a codeword of bits. For each bit, a linear classifier over
 byte n-grams tells the languages with a 1 from those with a 0. A text takes the
 language whose codeword loses least against all classifiers together, so a few
 of them may be wrong. If a second language loses hardly more, the text is
-flagged as ambiguous. If even the best codeword loses far more than it does for
-labelled texts of that length, the text is in none of the languages.
+flagged as ambiguous. If even the best codeword loses more than it would for a
+text in two of the languages, the text is in none of them.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,10 @@ from orderlake.llm.frames import documents, map_slices, put_back, set_aside, sto
 from orderlake.llm.ngrams import BINS, class_profiles, hashed_ngrams
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
-RESULT = "lang_pred string, score double, ambiguous boolean"
-# A text fits no codeword if it loses over SLACK times what all but a hundredth of the labelled texts of its length lose.
-# That hundredth may be mislabelled or no language at all; clean texts among it lose less than the slack allows.
-SLACK = 3.0
-# Fewer labelled texts of a length than this set no limit.
-LEAST_LABELLED = 100
+RESULT = "lang_pred string, score double, ambiguous boolean, known boolean"
+# A text in two languages leaves open the bits in which their codewords differ, and each open bit loses log 2.
+# A text that loses this many times as much fits no codeword.
+SLACK = 1.1
 
 
 def codewords(n: int) -> np.ndarray:
@@ -54,16 +50,12 @@ def codewords(n: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights`` and ``offsets`` of the classifier of each bit; ``code`` has a row per language.
-
-    ``limits`` has the largest loss per bit of texts in a known language, by ``length_class``.
-    """
+    """``weights`` and ``offsets`` of the classifier of each bit; ``code`` has a row per language."""
 
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray
-    limits: dict[int, float] = field(default_factory=dict)
 
     def losses(self, text: str) -> np.ndarray:
         """What each language's codeword loses against all classifiers."""
@@ -72,47 +64,21 @@ class LanguageModel:
         signs = 2 * self.code - 1
         return np.logaddexp(0, -4 * signs * margins).sum(axis=1)
 
-    def least_loss(self, losses: np.ndarray) -> float:
-        """The loss per bit of the best codeword; 0 for a single language, which has no bits."""
-        return float(losses.min() / max(1, self.code.shape[1]))
-
-    def limit(self, text: str) -> float:
-        """The limit for the text's length, or else for the next shorter one: longer texts vary less."""
-        return self.limits[max(known)] if (known := [k for k in self.limits if k <= length_class(text)]) else np.inf
+    def fits(self, losses: np.ndarray) -> bool:
+        """Whether the best codeword loses no more than a text in two of the languages would."""
+        differing = (self.code[:, None] != self.code[None]).sum(axis=2).max()
+        return bool(losses.min() <= SLACK * np.log(2) * differing)
 
-    def predict(self, text: str | None, ambiguous_below: float) -> tuple[str, float, bool]:
-        if not self.languages or not text or not LETTER.search(text):
-            return UNDETERMINED, 0.0, False
+    def predict(self, text: str | None, ambiguous_below: float) -> tuple[str, float, bool, bool]:
+        if not self.languages or not has_letter(text):
+            return UNDETERMINED, 0.0, False, False
         losses = self.losses(text)
-        if self.least_loss(losses) > self.limit(text):
-            return UNDETERMINED, 0.0, False
-        chances = np.exp(losses.min() - losses)
-        best = int(losses.argmin())
-        score = float(1 / chances.sum())
-        return self.languages[best], score, score < ambiguous_below
-
-
-def length_class(text: str) -> int:
-    """Texts of one class differ in length by less than four times."""
-    return len(text).bit_length() // 2
-
-
-def loss_limits(examples: DataFrame, model: LanguageModel) -> dict[int, float]:
-    """The largest loss per bit that a text in the languages has, by length, from labelled examples.
-
-    A text in two of them leaves open the bits in which they differ, so no limit is below the loss of that.
-    """
-    shared = examples.sparkSession.sparkContext.broadcast(model)
+        score = float(1 / np.exp(losses.min() - losses).sum())
+        return self.languages[int(losses.argmin())], score, score < ambiguous_below, self.fits(losses)
 
-    def measure(rows: dict[str, list]) -> dict[str, list]:
-        texts = [text for text in rows["text"] if LETTER.search(text)]
-        return {"size": [length_class(t) for t in texts], "loss": [shared.value.least_loss(shared.value.losses(t)) for t in texts]}
 
-    usual = map_slices(examples.select("text"), measure, "size int, loss double").groupBy("size").agg(
-        F.percentile_approx("loss", 0.99).alias("loss"), F.count("*").alias("n")
-    )
-    apart = (model.code[:, None] != model.code[None]).mean(axis=2).max() if model.code.size else 0.0
-    return {row["size"]: max(SLACK * row.loss, np.log(2) * apart + row.loss) for row in usual.where(F.col("n") >= LEAST_LABELLED).collect()}
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def fit_languages(labelled: DataFrame, sample_docs: int = 2000) -> LanguageModel:
@@ -120,7 +86,7 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 2000) -> LanguageModel
 
     A bit's weights are the log ratios of n-gram frequencies between its two
     groups of languages. They are scaled so that the nearest languages of the
-    groups lie at 1 and -1. The same examples set the limits of what fits.
+    groups lie at 1 and -1.
     """
     labelled = labelled.where("text is not null and lang is not null")
     counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -142,17 +108,17 @@ def fit_languages(labelled: DataFrame, sample_docs: int = 2000) -> LanguageModel
         half = max((high - low) / 2, 1e-3)
         bits.append(ratio / half)
         offsets.append((high + low) / 2 / half)
-    model = LanguageModel(languages, code, np.array(bits).reshape(-1, BINS), np.array(offsets))
-    model.limits = loss_limits(examples, model)
-    return model
+    return LanguageModel(languages, code, np.array(bits).reshape(-1, BINS), np.array(offsets))
 
 
 def identify(docs: DataFrame, model: LanguageModel, ambiguous_below: float = 0.6) -> DataFrame:
-    """The documents with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; only ``text`` decides.
+    """The documents with ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``known``; only ``text`` decides.
 
-    Null and empty texts, those without a letter and those that fit no language
-    are ``und`` with score 0, and so is every text if no language could be
-    learned. All rows and columns stay; columns with the new names are replaced.
+    Every text with a letter gets the nearest language; ``known`` tells whether it
+    fits that one at all. Null and empty texts and those without a letter are
+    ``und`` with score 0, and so is every text if no language could be learned.
+    Texts are judged whole, whatever their length. All rows and columns stay;
+    columns with the new names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [part.split()[0] for part in RESULT.split(", ")]
@@ -174,13 +140,14 @@ def _fifth(name: str = "doc_id"):
 def with_language(docs: DataFrame) -> DataFrame:
     """Documents in one of the languages that the documents' own ``lang`` names; those without letters go.
 
-    If ``lang`` names none, all texts with letters stay.
+    If ``lang`` names none, all texts with letters stay. Null and empty texts go,
+    repeated rows are judged alike, and an empty table gives an empty result.
     """
     model = fit_languages(docs.where(_fifth() != 0))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(set_aside(docs, ["lang_pred", "score", "ambiguous"]), model)
-    return put_back(found.where(F.col("lang_pred") != UNDETERMINED), docs.columns)
+    found = identify(set_aside(docs, ["lang_pred", "score", "ambiguous", "known"]), model)
+    return put_back(found.where("known"), docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,4 +155,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     model = fit_languages(docs.where(_fifth() != 0))
     held_out = F.coalesce(_fifth() == 0, F.lit(False)).alias("held_out")
-    return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out, "lang_pred", "score", "ambiguous")
+    return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out, "lang_pred", "score", "ambiguous", "known")
