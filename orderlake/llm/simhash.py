@@ -8,8 +8,9 @@ bits side by side; each run of neighbours forms a node that holds the bits they
 all share, and a search adds up differences from node to node and leaves a whole
 group once they exceed the limit.
 
-Copies share a fingerprint, and only distinct fingerprints are searched. Each
-node reports its groups as links to one member, never as all pairs.
+A node that gets too many fingerprints is dealt again by parts of their other
+bits, one of which must agree too. Copies share a fingerprint, and only distinct
+fingerprints are searched. Each node reports its groups as links to one member, never as all pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
@@ -27,6 +28,8 @@ from orderlake.llm.frames import documents, map_partitions, map_slices, stored
 BITS = 64
 FAN = 16
 HASH_SEED = 42
+# Fingerprints that one top node may hold before it is dealt again.
+FULL_NODE = 20_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -51,12 +54,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long, of every row."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed long, of every row."""
 
     def take(rows: dict[str, list]) -> dict[str, list]:
-        return {"doc_id": rows["doc_id"], "bits": [fingerprint(text, shingle_words) for text in rows["text"]]}
+        return {**rows, "bits": [fingerprint(text, shingle_words) for text in rows.pop("text")]}
 
-    return map_slices(docs.select("doc_id", "text"), take, "doc_id long, bits long")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    return map_slices(texts, take, "doc_id long, text_hash long, bits long")
 
 
 def gray_rank(values: np.ndarray) -> np.ndarray:
@@ -125,19 +129,27 @@ def linked_groups(values: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
             yield index.order[group]
 
 
-def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``(a, b)`` between the ``representative`` ids of fingerprints; enough to connect each group."""
-    edges = [BITS * k // (max_bits + 1) for k in range(max_bits + 2)]
-    bands = F.array(
+def _bands(bits: Column, size: int, max_bits: int) -> Column:
+    """The lowest ``size`` bits in ``max_bits + 1`` bands, as an array of numbered patterns."""
+    edges = [size * k // (max_bits + 1) for k in range(max_bits + 2)]
+    return F.array(
         *(
-            F.struct(
-                F.lit(k).alias("band"),
-                F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("pattern"),
-            )
+            F.struct(F.lit(k).alias("band"), F.shiftrightunsigned(bits, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("pattern"))
             for k, (low, high) in enumerate(zip(edges, edges[1:]))
         )
     )
 
+
+def _rest(band: int, max_bits: int) -> Column:
+    """The bits outside of a band, the band's own place closed up."""
+    low, high = BITS * band // (max_bits + 1), BITS * (band + 1) // (max_bits + 1)
+    below = F.col("bits").bitwiseAND(F.lit((1 << low) - 1))
+    return below if high == BITS else F.shiftleft(F.shiftrightunsigned("bits", high), low).bitwiseOR(below)
+
+
+def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` between the ``representative`` numbers of fingerprints; enough to connect each group."""
+
     def search(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         for bits, ids in whole_nodes(slices):
             left: list[int] = []
@@ -150,17 +162,26 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
             if left:
                 yield {"a": left, "b": right}
 
+    dealt = distinct.select("bits", "representative", F.explode(_bands(F.col("bits"), BITS, max_bits)).alias("node"))
+    dealt = dealt.select("bits", "representative", "node.*")
+    full = dealt.groupBy("band", "pattern").count().where(F.col("count") > FULL_NODE).select("band", "pattern", F.lit(True).alias("full"))
+    # What differs in max_bits bits outside of a band agrees on one of max_bits + 1 parts there.
+    rest = F.coalesce(*(F.when(F.col("band") == k, _rest(k, max_bits)) for k in range(max_bits + 1)))
+    parts = _bands(rest, BITS - -(-BITS // (max_bits + 1)), max_bits)
+    whole = F.array(F.struct(F.lit(-1).alias("band"), F.lit(0).cast("long").alias("pattern")))
     nodes = (
-        distinct.select("bits", "representative", F.explode(bands).alias("node"))
-        .select("node.band", "node.pattern", "bits", "representative")
-        .repartition("band", "pattern")
-        .sortWithinPartitions("band", "pattern")
+        dealt.join(full, ["band", "pattern"], "left")
+        .withColumn("part", F.explode(F.when(F.col("full"), parts).otherwise(whole)))
+        # Nodes that meet in one hash are searched together, which links nothing else.
+        .select(F.xxhash64("band", "pattern", "part.band", "part.pattern").alias("node"), "bits", "representative")
+        .repartition("node")
+        .sortWithinPartitions("node")
     )
     return map_partitions(nodes, search, "a long, b long")
 
 
 def whole_nodes(slices: Iterator[dict[str, list]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Fingerprints and ids of each top node with two or more members, from rows sorted by node."""
+    """Fingerprints and representatives of each top node with two or more members, from rows sorted by node."""
     kept: list[np.ndarray] = []
     node = None
 
@@ -170,17 +191,26 @@ def whole_nodes(slices: Iterator[dict[str, list]]) -> Iterator[tuple[np.ndarray,
             yield rows[:, 0].copy().view(np.uint64), rows[:, 1]
 
     for rows in slices:
-        keys = np.column_stack([np.array(rows["band"], np.int64), np.array(rows["pattern"], np.int64)])
+        keys = np.array(rows["node"], np.int64)
         values = np.column_stack([np.array(rows["bits"], np.int64), np.array(rows["representative"], np.int64)])
-        starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)]))
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         for start, end in zip(starts, [*starts[1:], len(keys)]):
-            if node != (key := tuple(keys[start])):
+            if node != keys[start]:
                 yield from whole()
-                kept, node = [], key
+                kept, node = [], keys[start]
             kept.append(values[start:end])
     yield from whole()
 
 
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``bits`` and ``group`` of every row; rows of one group are near duplicates."""
+    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = stored(marked.select("bits").distinct(), "distinct-fingerprints")
+    groups = connected_components(near_links(distinct.withColumn("representative", F.col("bits")), max_bits))
+    named = distinct.join(groups, distinct["bits"] == groups["node"], "left").select("bits", F.coalesce("component", "bits").alias("group"))
+    return marked.join(named, "bits").select("doc_id", "text_hash", "bits", "group")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
@@ -188,28 +218,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     bits; ``component_id`` is the smallest ``doc_id`` reachable over links.
 
     Null and empty texts have fingerprint zero and are linked like any other.
-    Rows that repeat a ``doc_id`` stay, each with its own fingerprint. Rows
-    without ``doc_id`` get a component only through the ids of others. An
-    empty table gives an empty result; other columns are not looked at.
+    Rows that repeat a ``doc_id`` stay, each with its own fingerprint and group.
+    A group without any ``doc_id`` has a null ``component_id``. An empty table gives
+    an empty result; other columns are not looked at. Texts of any length are
+    read whole.
     """
-    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("representative")), "distinct-fingerprints")
-    groups = connected_components(near_links(distinct.where("representative is not null"), max_bits))
-    named = distinct.join(groups, distinct["representative"] == groups["node"], "left").select(
-        "bits", F.coalesce("component", "representative").alias("component_id")
-    )
-    return marked.join(named, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    rows = stored(near_duplicate_groups(docs, shingle_words, max_bits), "near-duplicates")
+    smallest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(smallest, "group").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents, less all but the smallest ``doc_id`` of each group of near duplicates.
 
-    Rows without ``doc_id`` can't be told apart from others and stay.
+    Rows are told apart by ``doc_id`` and text, so a clean text stays under an id
+    that a copy has too, and of equal rows one stays. Rows without ``doc_id`` come
+    last in their group. An empty table gives an empty result.
     """
-    spare = near_duplicates(docs, shingle_words, max_bits).where("doc_id != component_id")
-    return docs.join(spare.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text_hash")
+    rows = stored(near_duplicate_groups(docs, shingle_words, max_bits).select("group", key.alias("row")), "near-duplicates")
+    first = rows.groupBy("group").agg(F.min("row").alias("first"))
+    marked = rows.join(first, "group").groupBy("row").agg(F.max(F.col("row") == F.col("first")).alias("kept"), F.count("*").alias("n"))
+    others = stored(marked.where("not kept or n > 1").select("row", "kept"), "spare-rows")
+    named = docs.withColumns({"_hash": F.xxhash64("text")}).withColumn(
+        "_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("_hash").alias("text_hash"))
+    )
+    once = named.join(others, named["_row"] == others["row"], "left_anti")
+    repeated = named.join(others.where("kept"), named["_row"] == others["row"], "left_semi").dropDuplicates(["_row"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
