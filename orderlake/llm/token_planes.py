@@ -151,7 +151,7 @@ def write_token_planes(
     def encode(slices: Iterator[dict[str, list]]) -> Iterator[dict[str, list]]:
         encoder = word_encoder(tokenizer_path)
         end = np.array([end_id], "<u4")
-        first, shard, doc_ids, lengths, parts = 0, None, [], [], []
+        first, n, shard, doc_ids, lengths, parts = 0, 0, None, [], [], []
 
         def chunk() -> dict[str, list]:
             ids = np.concatenate(parts)
@@ -169,9 +169,10 @@ def write_token_planes(
                 parts += [ids, end]
                 doc_ids.append(rows["doc_id"][k])
                 lengths.append(len(ids) + 1)
-                if (n := sum(lengths)) >= CHUNK_IDS:
+                n += len(ids) + 1
+                if n >= CHUNK_IDS:
                     yield chunk()
-                    first, doc_ids, lengths, parts = first + n, [], [], []
+                    first, n, doc_ids, lengths, parts = first + n, 0, [], [], []
         if parts:
             yield chunk()
 
