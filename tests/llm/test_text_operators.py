@@ -93,14 +93,37 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, docs, none):
     assert simhash.fingerprint("One two", 3) == np.uint64(xxhash.xxh64_intdigest(b"one two", 42)).view(np.int64)
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns and {63, 61}.isdisjoint(r.doc_id for r in kept.collect())
-    assert simhash.near_duplicates(none).count() == 0
+    assert simhash.near_duplicates(none).count() == 0 and simhash.without_near_duplicates(none).count() == 0
 
 
-def test_language_of_odd_rows(docs, none):
+def test_full_nodes_are_dealt_again_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "FULL_NODE", 20)
+    draw = random.Random(8)
+    values = {draw.getrandbits(48) << 16 | 7 for _ in range(60)} | {draw.getrandbits(48) | 5 << 48 for _ in range(60)}
+    for value in list(values):
+        values.add(value ^ sum(1 << bit for bit in draw.sample(range(64), 3)))
+    frame = spark.createDataFrame([(v - (1 << 64) * (v >> 63), k) for k, v in enumerate(sorted(values))], "bits long, representative long")
+    near = {k for a, v in enumerate(sorted(values)) for b, w in enumerate(sorted(values)) if a < b and (v ^ w).bit_count() <= 3 for k in (a, b)}
+    assert {x for pair in simhash.near_links(frame, 3).collect() for x in pair} == near and len(near) >= 240
+
+
+def test_near_duplicates_are_dropped_by_id_and_text(spark):
+    words = ["one two three four five six", "seven eight nine ten eleven twelve", "red green blue white black pink"]
+    # Made-up documents: id 1 has two texts, the second a copy of id 0; everything is loaded twice.
+    made = [(0, words[0], "a"), (1, words[1], "b"), (1, words[0], "c"), (None, words[2], "d")] * 2
+    frame = spark.createDataFrame(made, "doc_id long, text string, _row string")
+    kept = simhash.without_near_duplicates(frame.withColumnRenamed("_row", "source"))
+    assert sorted(r.source for r in kept.collect()) == ["a", "b", "d"]
+
+
+def test_language_of_odd_rows(spark, docs, none):
     model = language.fit_languages(docs)
     found = {r.doc_id: r for r in language.identify(docs.select("doc_id", "text"), model).collect()}
     assert sum(found[k].lang_pred == ("de" if k % 3 == 0 else "en") for k in range(60)) >= 58
     assert {found[k].lang_pred for k in (60, 61, 62)} == {"und"}
+    odd = ["½ ² 12", "мы идем гулять", "今天我们去公园", "qxz vkj"]  # made up: no letter, and languages that nobody taught
+    judged = language.identify(spark.createDataFrame([(k, t) for k, t in enumerate(odd)], "doc_id long, text string"), model)
+    assert [r.lang_pred in ("de", "en") for r in judged.orderBy("doc_id").collect()] == [False, True, True, True]
     kept = language.with_language(docs)
     assert kept.columns == docs.columns and {r.score for r in kept.collect()} == {"s"}
     assert language.with_language(none).count() == 0
@@ -178,11 +201,19 @@ def test_mixing_meets_its_targets(docs, none):
     assert mixing.mixing_rates(none).count() == 0
 
 
+def test_tokens_of_texts_without_spaces_are_characters(spark):
+    made = [(0, "今天我们去公园" * 100), (1, " \n\n\t"), (2, "two words"), (3, None), (4, "")]
+    frame = spark.createDataFrame(made, "doc_id long, text string").select("doc_id", mixing.token_count(F.col("text")).alias("n"))
+    assert [r.n for r in frame.orderBy("doc_id").collect()] == [700, 0, 2, 0, 0]
+
+
 def test_a_small_source_costs_the_others_no_documents(spark):
     made = [(k, f"{k} " + "word " * 50, "en", "small" if k < 4 else "large") for k in range(2000)]
     frame = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
     found = mixing.mixing_rates(frame).collect()
-    assert all(row.copies >= 2 for row in found if row.source == "small")
+    assert all(2 <= row.copies <= mixing.MOST_COPIES for row in found if row.source == "small")
+    tokens = sum(row.tokens for row in found)
+    assert abs(sum(row.tokens * row.mix_rate for row in found) / tokens - 1) < 0.01  # the others take over what is cut off
     assert sum(row.copies > 0 for row in found if row.source == "large") > 1800
     mixed = mixing.mixed_documents(frame)
     assert mixed.columns == frame.columns and mixed.count() == sum(row.copies for row in found)
@@ -191,15 +222,25 @@ def test_a_small_source_costs_the_others_no_documents(spark):
 
 def test_lines_of_many_sites_go(spark, none):
     notice = "All rights reserved by the makers of this page."
-    made = [(k, f"Own line number {k} of this page\n{notice}\nshort", None, f"s{k}") for k in range(12)]
+    made = [(k, f"Own line number {k} of this page\n{notice}\nshort\n", None, f"s{k}") for k in range(12)]
     made += [(20 + k, f"{notice[::-1]}\nanother line", None, "s1") for k in range(30)] + [(90, None, None, None), (91, notice.upper(), None, "s1")]
     frame = spark.createDataFrame([(*row, "", "", "", "") for row in made], SCHEMA)
     found = {r.doc_id: r for r in boilerplate.without_shared_lines(frame).collect()}
-    assert found[3].text == "Own line number 3 of this page\nshort" and found[3].n_removed == 1
+    assert found[3].text == "Own line number 3 of this page\nshort\n" and found[3].n_removed == 1
     assert found[20].n_removed == 0 and found[90].text is None and found[91].text == ""
     assert boilerplate.without_shared_lines(none).count() == 0
 
 
+def test_shared_lines_equal_a_count_of_their_sites(spark):
+    # Made-up pages: line k is on k sites, in a long and a short form, and one long text repeats a line.
+    made = [(s, "\n".join([f"A line on {k} of all the sites" for k in range(s + 1, 51)] + [f"On {k}." for k in range(s + 1, 51)]), f"s{s}") for s in range(50)]
+    made.append((99, "Only here, again and again\n" * 20_000, "s0"))
+    frame = spark.createDataFrame(made, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in boilerplate.without_shared_lines(frame).collect()}
+    assert found[0].split("\n") == [f"A line on {k} of all the sites" for k in range(1, 10)] + [f"On {k}." for k in range(1, 30)]
+    assert found[99] == made[-1][1]
+
+
 def test_replies_are_ordered_by_their_quotes(spark):
     # Made-up messages whose ids don't follow their order.
     made = [(1, 30, "user", "How are you?\nTell me"), (1, 10, "assistant", "Fine.\n> How are you?\n> Tell me"),
