@@ -137,10 +137,11 @@ def common_words(examples: DataFrame) -> list[str]:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Make the dictionaries from most of a bounded sample of ``doc_id``, ``text``, ``toxic``; calibrate on a fifth.
 
-    Texts count once, however often they are copied. Without both labels the
-    model gives every text the same score.
+    Texts count once, however often they are copied, and as toxic if any copy
+    is labelled so. Without both labels the model gives every text the same score.
     """
-    labelled = labelled.where("text is not null and toxic is not null").dropDuplicates(["text"])
+    complete = labelled.where("text is not null and toxic is not null")
+    labelled = complete.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     parts = stored(labelled.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(5))), "toxicity-examples")
     making, fitting = parts.where("part > 0"), parts.where("part = 0")
     telling = telling_words(making)
@@ -166,7 +167,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) ->
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``limit`` on) of every row; only ``text`` decides.
 
     Null, empty and wordless texts get the score of a text without evidence.
-    Repeated rows get equal results, and an empty table gives none.
+    Repeated rows get equal results, and an empty table gives none. Texts of any
+    length are scored whole; other columns are not looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
