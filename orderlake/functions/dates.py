@@ -72,24 +72,6 @@ def quarter_fields(date: Column | str) -> list[Column]:
     return [F.date_format(d, pattern).alias(name) for name, pattern in QUARTER_PATTERNS]
 
 
-def calendar_parts(df: DataFrame, column: str) -> DataFrame:
-    """Add the calendar fields of a date column."""
-    return df.select("*", *calendar_fields(column))
-
-
-def quarter_parts(df: DataFrame, column: str) -> DataFrame:
-    """Add the quarter fields of a date column."""
-    return df.select("*", *quarter_fields(column))
-
-
-def split_timestamp(df: DataFrame, column: str, date_name: str, time_name: str) -> DataFrame:
-    """Add the UTC date and the ``HH:mm:ss`` time of day of a timestamp column."""
-    ts = F.col(column)
-    return df.withColumns(
-        {date_name: F.to_date(ts), time_name: F.date_format(ts, "HH:mm:ss")}
-    )
-
-
 def from_epoch(c: Column | str) -> Column:
     """Epoch seconds as a timestamp."""
     return F.timestamp_seconds(_col(c))

@@ -59,11 +59,3 @@ def split_error_records(records: DataFrame, column: str = "payload") -> tuple[Da
     parsed = F.try_parse_json(F.col(column))
     bad = records.filter(~_is_object(F.col(column), parsed))
     return parse_error_records(records, column), bad
-
-
-def error_records_json(errors: DataFrame) -> DataFrame:
-    """The reverse direction: typed error fields as one JSON payload column."""
-    return errors.select(
-        *[c for c in errors.columns if c not in ERROR_FIELDS],
-        F.to_json(F.struct(*ERROR_FIELDS)).alias("payload"),
-    )

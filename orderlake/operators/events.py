@@ -171,15 +171,6 @@ def delivery_status(
     return labelled
 
 
-def half_up(value: Column, scale: int = 2) -> Column:
-    """Round a ratio half up at ``scale`` decimals, exactly, as a double.
-
-    The ratio is formed as a decimal before rounding, so 0.125 rounds to 0.13
-    instead of depending on its binary approximation.
-    """
-    return F.round(value.cast("decimal(38,18)"), scale).cast("double")
-
-
 def ratio_half_up(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half up; null when the denominator is 0 or null."""
     num = numerator.cast("decimal(38,0)")

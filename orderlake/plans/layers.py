@@ -110,14 +110,6 @@ def quarantine_reasons(raw: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     return joined.select(*[raw[c] for c in raw.columns], reasons.alias("reasons"))
 
 
-def split_events(raw: DataFrame, catalog_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed valid events and the quarantine of raw invalid events with their reasons."""
-    marked = quarantine_reasons(raw, catalog_ids)
-    valid = type_events(marked.filter(F.size("reasons") == 0).drop("reasons"))
-    quarantine = marked.filter(F.size("reasons") > 0)
-    return valid, quarantine
-
-
 QUARANTINE_COLUMNS = (
     "event_id",
     "event_type",

@@ -64,21 +64,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Paths of the files directly inside a folder, sorted, optionally by suffix."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    names = [
-        status.getPath().toString()
-        for status in fs.listStatus(hadoop_path)
-        if status.isFile() and status.getPath().getName().endswith(suffix)
-    ]
-    return sorted(names)
-
-
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique name, for databases and views a run creates."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

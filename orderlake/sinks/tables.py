@@ -64,11 +64,6 @@ def append_table(df: DataFrame, name: str, path: str) -> None:
     df.write.mode("append").format("parquet").option("path", path).saveAsTable(name)
 
 
-def append_path(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append to a dataset addressed by path."""
-    df.write.mode("append").format(fmt).save(path)
-
-
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
     """Write a parquet dataset at ``path``, optionally partitioned by columns."""
     writer = df.write.mode(mode)

@@ -29,11 +29,6 @@ def read_lake_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table or view by its (qualified) name."""
-    return spark.table(name)
-
-
 def register(df: DataFrame, name: str) -> DataFrame:
     """Name a frame as a session view, so SQL text can select from it (CTEs included)."""
     df.createOrReplaceTempView(name)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import changes as cdc
 from orderlake.operators.errorlog import ERROR_LOG_COLUMNS, split_error_records
-from orderlake.operators.gold import gold_orders
 from orderlake.streaming.runner import run_available, write_batch_partition
 
 
