@@ -182,8 +182,8 @@ def latest_changes(changes: DataFrame, partition_by: list[str]) -> DataFrame:
     return kept.join(tops, cond, "left_semi")
 
 
-def decisive_changes(changes: DataFrame, keys=ORDER_LINE_KEY) -> DataFrame:
-    """Per key without null parts, the one decisive change row of its highest version.
+def decided_by_version(changes: DataFrame, keys=ORDER_LINE_KEY) -> DataFrame:
+    """Per version and key without null parts, its one decisive change row.
 
     Fails when one version holds two different decisive rows for one key.
     Repeated rows are folded first, so an exact replay of a version is harmless.
@@ -202,8 +202,15 @@ def decisive_changes(changes: DataFrame, keys=ORDER_LINE_KEY) -> DataFrame:
             F.raise_error(F.lit("two different decisive change rows for one key in one version")),
         ).otherwise(F.lit(True))
     )
-    latest = checked.groupBy(*keys).agg(F.max(F.struct("_commit_version", "_row")).alias("_latest"))
-    return latest.select(*keys, "_latest._commit_version", "_latest._row.*")
+    return checked.select(*keys, "_commit_version", "_row.*")
+
+
+def decisive_changes(changes: DataFrame, keys=ORDER_LINE_KEY) -> DataFrame:
+    """Per key without null parts, the one decisive change row of its highest version; see :func:`decided_by_version`."""
+    decided = decided_by_version(changes, keys)
+    payload = [c for c in decided.columns if c not in keys]
+    latest = decided.groupBy(*keys).agg(F.max(F.struct(*payload)).alias("_latest"))
+    return latest.select(*keys, "_latest.*")
 
 
 def apply_changes(
@@ -332,12 +339,12 @@ def current_table(
 ) -> DataFrame:
     """The table under ``state_path`` at its mark: the base as last written, with the rows decided since then applied.
 
-    With ``only``, a small frame of keys, just their rows are read and decided.
+    With ``only``, a small frame of keys or of parts of keys, just their rows are read and decided.
     """
     from orderlake.operators.joins import lookup_join
 
     def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only is None else lookup_join(rows, only, list(keys), "left_semi").select(*rows.columns)
+        return rows if only is None else lookup_join(rows, only, only.columns, "left_semi").select(*rows.columns)
 
     mark = read_mark(spark, f"{state_path}/marks")
     if mark is None:
@@ -438,6 +445,42 @@ def line_history(snapshot: DataFrame, log: DataFrame, keys=ORDER_LINE_KEY) -> Da
     )
 
 
+def revert_version(log: DataFrame, version: int, commit, keys=ORDER_LINE_KEY) -> tuple[DataFrame, DataFrame]:
+    """Undo one version by a new one; returns the new change rows and the keys that can't be undone.
+
+    A key can be undone if no later version changed it and if the version holds just
+    one insert, one delete, or one preimage with its postimage for it. Repeated
+    change rows count once; rows whose key has a null part are left out.
+    """
+    rows = changes_between(log, version).distinct()
+    for key in keys:
+        rows = rows.filter(F.col(key).isNotNull())
+    payload = _payload(log)
+    here = F.col("_commit_version") == version
+    kinds = ("insert", "delete", "update_preimage", "update_postimage")
+    changed = rows.groupBy(*keys).agg(
+        F.max(~here).alias("_later"),
+        F.count(F.when(here, 1)).alias("_rows"),
+        *(F.max(F.when(here & (F.col("_change_type") == kind), F.struct(*payload))).alias(kind) for kind in kinds),
+    )
+
+    def written(kind: str, values: str) -> Column:
+        return F.struct(F.lit(kind).alias("_change_type"), F.col(values).alias("_values"))
+
+    one, two = F.col("_rows") == 1, F.col("_rows") == 2
+    pair = F.col("update_preimage").isNotNull() & F.col("update_postimage").isNotNull()
+    undo = (
+        F.when(F.col("_later"), None)
+        .when(one & F.col("insert").isNotNull(), F.array(written("delete", "insert")))
+        .when(one & F.col("delete").isNotNull(), F.array(written("insert", "delete")))
+        .when(two & pair, F.array(written("update_preimage", "update_postimage"), written("update_postimage", "update_preimage")))
+    )
+    decided = changed.filter(F.col("_rows") > 0).select(*keys, undo.alias("_undo"))
+    new_version, stamp = commit_columns("", commit)[1:]
+    undone = decided.select(F.inline("_undo")).select("_values.*", "_change_type", new_version, stamp)
+    return undone, decided.filter(F.col("_undo").isNull()).select(*keys)
+
+
 def write_change_version(changes: DataFrame, log_path: str) -> None:
     """Store change rows partitioned by version, replacing any earlier attempt of those versions.
 

@@ -50,3 +50,21 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "pos", partit
     numbered = tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     position = (F.col("_offset") + local + F.lit(1)).cast("bigint")
     return numbered.select(position.alias(name), *df.columns)
+
+
+def rows_below(df: DataFrame, column: str, name: str = "below", partitions: int | None = None) -> DataFrame:
+    """Each distinct value of ``column`` with the number of rows of ``df`` that have a smaller one; nulls come first.
+
+    Rows are counted per value first, so a very common value is one row here. The
+    values are then added up within ranges, and the ranges' totals across them.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows")).repartitionByRange(n, column)
+    ranged = counts.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part").agg(F.sum("_rows").alias("_total"))
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    inside = F.sum("_rows").over(Window.partitionBy("_part").orderBy(column)) - F.col("_rows")
+    return ranged.withColumn("_inside", inside).join(F.broadcast(offsets), "_part").select(
+        column, (F.col("_offset") + F.col("_inside")).alias(name)
+    )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import buckets
+from orderlake.operators import buckets, summaries
 from orderlake.operators import changes as cdc
 from orderlake.operators.events import exact_sum
 from orderlake.operators.gold import GOLD_COLUMNS, gold_orders
@@ -26,6 +26,7 @@ from orderlake.sources.lake import read_lake_table
 DELETE_COMMIT = (2, dt.datetime(2025, 1, 6, 2, 0, 0))
 UPDATE_COMMIT = (2, dt.datetime(2025, 1, 6, 2, 0, 0))
 INSERT_COMMIT = (26, dt.datetime(2025, 1, 7, 2, 0, 0))
+REVERT_COMMIT = (26, dt.datetime(2025, 1, 7, 2, 0, 0))
 # Silver version 0 is the snapshot; version 1 enabled the feed and holds no rows.
 FIRST_PROCESSED_VERSION = 1
 
@@ -358,6 +359,25 @@ FROM gold GROUP BY Country, status
 """
 
 
+def gold_summary_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold lines, orders and order value per country and status after every change version, kept by differences."""
+    log = _log(spark, folder)
+    state = run_folder(spark, "gold-summary")
+    summaries.start_summary(spark, state, gold_orders(_silver(spark, folder)), FIRST_PROCESSED_VERSION)
+    summaries.sync_summary(spark, state, log)
+    versions = log.filter(F.col("_commit_version") > FIRST_PROCESSED_VERSION).select("_commit_version").distinct().collect()
+    return summaries.summary_by_version(spark, state, sorted(r[0] for r in versions))
+
+
+GOLD_SUMMARY_BY_VERSION_SQL = "WITH history AS (" + ORDER_LINE_HISTORY_SQL + """)
+SELECT version, country AS Country, status, COUNT(*) AS lines, COUNT(DISTINCT order_number) AS orders,
+       fsum(qty_ordered * unit_price) AS total_value
+FROM history JOIN (SELECT DISTINCT _commit_version AS version FROM order_changes WHERE _commit_version > 1)
+  ON valid_from_version <= version AND (valid_to_version IS NULL OR valid_to_version > version)
+GROUP BY version, country, status
+"""
+
+
 def _write_version(spark: SparkSession, purpose: str, snapshot: DataFrame, changes: DataFrame) -> str:
     root = run_folder(spark, purpose)
     write_parquet(snapshot, f"{root}/silver_orders")
@@ -415,3 +435,30 @@ def cdc_insert_batch(spark: SparkSession, folder: str, batch_id: int = 1) -> Dat
     cdc.write_change_version(staged, changes_path)
     write_parquet(snapshot, f"{root}/silver_orders")
     return cdc.read_change_log(spark, changes_path)
+
+
+def cdc_revert_version(spark: SparkSession, folder: str, version: int = 12) -> DataFrame:
+    """Undo one change version as version 26, keeping later changes.
+
+    Keys that can't be undone are written to a table of their own beside the change rows.
+    """
+    undone, conflicts = cdc.revert_version(_log(spark, folder), version, REVERT_COMMIT)
+    root = run_folder(spark, "cdc-revert")
+    cdc.write_change_version(undone, f"{root}/order_changes")
+    write_parquet(conflicts, f"{root}/conflicts")
+    return cdc.read_change_log(spark, f"{root}/order_changes")
+
+
+CDC_REVERT_VERSION_SQL = """
+WITH later AS (
+  SELECT DISTINCT * FROM order_changes WHERE _commit_version >= 12 AND order_number IS NOT NULL AND product_id IS NOT NULL
+), undone AS (
+  SELECT order_number, product_id FROM later GROUP BY ALL
+  HAVING MAX(_commit_version) = 12
+     AND string_agg(_change_type, ' ' ORDER BY _change_type) IN ('insert', 'delete', 'update_postimage update_preimage')
+)
+SELECT * REPLACE (CASE _change_type WHEN 'insert' THEN 'delete' WHEN 'delete' THEN 'insert'
+                                    WHEN 'update_preimage' THEN 'update_postimage' ELSE 'update_preimage' END AS _change_type,
+                  CAST(26 AS BIGINT) AS _commit_version, TIMESTAMP '2025-01-07 02:00:00' AS _commit_timestamp)
+FROM later SEMI JOIN undone USING (order_number, product_id)
+"""

@@ -9,12 +9,13 @@ from orderlake.functions.dates import calendar_fields, parse_date, quarter_field
 from orderlake.operators.changes import store_mark
 from orderlake.operators.filters import where_in, where_sql, where_text
 from orderlake.operators.gold import gold_orders
+from orderlake.operators.joins import lookup_join
 from orderlake.operators.ordering import preview, with_positions
 from orderlake.operators.quality import duplicate_keys, unique_check
 from orderlake.session import run_folder
 from orderlake.sinks.files import write_csv
 from orderlake.sinks.tables import publish
-from orderlake.sources.files import read_csv_exact
+from orderlake.sources.files import from_rows, read_csv_exact
 from orderlake.sources.lake import read_lake_table
 
 SILVER_ORDER_SCHEMA = (
@@ -241,3 +242,46 @@ def order_lines_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 SILVER_ORDERS_SQL = "SELECT * FROM silver_orders"
 
+
+
+# Countries that order lines name in the local language, and their standard names.
+COUNTRY_NAMES = [("España", "Spain"), ("Österreich", "Austria"), ("Suomi", "Finland"), ("Brasil", "Brazil")]
+ORDER_STATUSES = ("Shipped", "In Process", "On Hold", "Resolved", "Disputed", "Cancelled")
+
+
+def conformed_orders(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Order lines with one standard spelling of status and country; all else stays as given.
+
+    ``names`` has a ``local_name`` and its ``standard_name``. Case and surrounding
+    spaces are ignored, accents aren't. Values that no rule knows are only trimmed.
+    """
+    known = names.groupBy(F.lower(F.trim("local_name")).alias("_local")).agg(F.min("standard_name").alias("_standard"))
+    country, status = F.trim("country"), F.trim("status")
+    standard = F.coalesce(*(F.when(F.lower(status) == name.lower(), name) for name in ORDER_STATUSES), status)
+    joined = lookup_join(lines, known, F.lower(country) == F.col("_local"), "left")
+    new = {"status": standard, "country": F.coalesce("_standard", country)}
+    return joined.select(*(new[c].alias(c) if c in new else F.col(c) for c in lines.columns))
+
+
+def silver_orders_conformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the order lines with standard status and country names, through a table of country names.
+
+    That table, ``silver.country_names``, is written on first use; replace its rows to conform other names.
+    """
+    root = run_folder(spark, "conformed")
+    if not spark.catalog.tableExists("silver.country_names"):
+        publish(from_rows(spark, COUNTRY_NAMES, "local_name string, standard_name string"), "silver", "country_names", root)
+    conformed = conformed_orders(read_lake_table(spark, folder, "silver_orders"), spark.table("silver.country_names"))
+    return spark.table(publish(conformed, "silver", "orders_conformed", root))
+
+
+SILVER_ORDERS_CONFORMED_SQL = """
+WITH names(local_name, standard_name) AS (
+  VALUES ('españa', 'Spain'), ('österreich', 'Austria'), ('suomi', 'Finland'), ('brasil', 'Brazil')
+), statuses(name) AS (
+  VALUES ('Shipped'), ('In Process'), ('On Hold'), ('Resolved'), ('Disputed'), ('Cancelled')
+)
+SELECT order_number, order_date, qty_ordered, unit_price, COALESCE(name, trim(status)) AS status, product_id, product_line_id,
+       COALESCE(standard_name, trim(country)) AS country
+FROM silver_orders LEFT JOIN names ON lower(trim(country)) = local_name LEFT JOIN statuses ON lower(trim(status)) = lower(name)
+"""
