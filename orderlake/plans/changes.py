@@ -369,9 +369,10 @@ def gold_summary_by_version(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.summary_by_version(spark, state, sorted(r[0] for r in versions))
 
 
+# Values become decimals through their text, which keeps all their digits; many totals end in half a cent.
 GOLD_SUMMARY_BY_VERSION_SQL = "WITH history AS (" + ORDER_LINE_HISTORY_SQL + """)
 SELECT version, country AS Country, status, COUNT(*) AS lines, COUNT(DISTINCT order_number) AS orders,
-       fsum(qty_ordered * unit_price) AS total_value
+       CAST(CAST(SUM(CAST(CAST(qty_ordered * unit_price AS VARCHAR) AS DECIMAL(38,18))) AS VARCHAR) AS DOUBLE) AS total_value
 FROM history JOIN (SELECT DISTINCT _commit_version AS version FROM order_changes WHERE _commit_version > 1)
   ON valid_from_version <= version AND (valid_to_version IS NULL OR valid_to_version > version)
 GROUP BY version, country, status
