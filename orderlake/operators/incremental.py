@@ -8,7 +8,7 @@ quantity is new as a row but not as a key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import from_epoch, parse_date
@@ -94,6 +94,17 @@ def batch_export_window(raw: DataFrame) -> DataFrame:
     )
 
 
+def invalid_line() -> Column:
+    """Whether a typed line lacks a part of its key, its quantity, its price or a readable date."""
+    return (
+        F.col("order_number").isNull()
+        | F.col("product_id").isNull()
+        | F.col("qty_ordered").isNull()
+        | F.col("unit_price").isNull()
+        | parse_date("order_date").isNull()
+    )
+
+
 def batch_quality(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Per batch: rows that are invalid, exact copies of silver rows, new keys, altered copies, and repeats.
 
@@ -102,14 +113,7 @@ def batch_quality(raw: DataFrame, silver: DataFrame) -> DataFrame:
     order-line key; each batch row is classified once.
     """
     typed = raw.select("batch_id", *typed_batch_columns())
-    invalid = (
-        F.col("order_number").isNull()
-        | F.col("product_id").isNull()
-        | F.col("qty_ordered").isNull()
-        | F.col("unit_price").isNull()
-        | parse_date("order_date").isNull()
-    )
-    flagged = typed.withColumn("_invalid", invalid)
+    flagged = typed.withColumn("_invalid", invalid_line())
     rows_known = silver.select(*SILVER_COLUMNS).distinct().withColumn("_copy", F.lit(True))
     exact_cond = [flagged[c].eqNullSafe(rows_known[c]) for c in SILVER_COLUMNS]
     with_copy = flagged.join(rows_known, exact_cond, "left").select(flagged["*"], rows_known["_copy"])

@@ -11,6 +11,7 @@ from orderlake.operators.errorlog import (
     parsed_fields,
     split_error_records,
 )
+from orderlake.operators.templates import message_templates
 from orderlake.session import shared_folder
 from orderlake.sinks.tables import append_table
 from orderlake.sources.lake import read_lake_table
@@ -139,3 +140,9 @@ FROM (SELECT function_name, notebook_path, COUNT(*) AS records FROM fields
       WHERE ok AND function_name IS NOT NULL AND notebook_path IS NOT NULL GROUP BY ALL)
 ORDER BY rank LIMIT 10
 """
+
+
+def error_message_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Error messages that differ only in numbers, names or paths, as one template each, with records and jobs."""
+    parsed, _ = split_error_records(_errors(spark, folder))
+    return message_templates(parsed)

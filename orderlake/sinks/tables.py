@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.session import path_exists
+from orderlake.session import path_exists, run_folder
 
 
 def create_layer(spark: SparkSession, layer: str, root: str, comment: str | None = None) -> str:
@@ -70,3 +70,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame into a new folder below the cluster's shared folder and read it back.
+
+    What follows starts from the written files, so a lost executor repeats only
+    the work since then, and values such as generated ids stay as they are.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
