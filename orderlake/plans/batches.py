@@ -24,7 +24,10 @@ from orderlake.operators.incremental import (
     batch_quality,
     type_batches,
 )
+from orderlake.operators.changes import read_change_log, write_change_version
+from orderlake.operators.upserts import decided_lines, upsert_changes, upsert_steps, upserted
 from orderlake.session import path_exists, run_folder
+from orderlake.sinks.tables import stored, write_parquet
 from orderlake.sources.lake import read_lake_table
 
 ORDER_LINES_SCHEMA = (
@@ -217,3 +220,82 @@ UNION ALL
 SELECT order_number, order_date, qty_ordered, unit_price, status, product_id, product_line_id, country, batch_id
 FROM seen, range(CAST(GREATEST(m - GREATEST(k, before), 0) AS BIGINT)) r
 """
+
+
+def upsert_batches(spark: SparkSession, silver: DataFrame, batches: DataFrame, state: str) -> None:
+    """Merge all batches that wait into silver, keeping everything below ``state``.
+
+    ``silver`` is what the first batch meets; later calls go on from the last
+    snapshot. Batches come with rising ids. ``changes`` holds the change rows by
+    version, ``set_aside`` the rows that could not be used by batch, and
+    ``silver/after=N`` the snapshot after batch N. The last batch is marked when
+    all three are written, so a call after a stop repeats the same batches and
+    replaces what the stopped one left.
+    """
+    marks = f"{state}/merged_batches"
+    if path_exists(spark, marks):
+        last = spark.read.schema("batch_id bigint").parquet(marks).agg(F.max("batch_id")).first()[0]
+        silver = spark.read.schema(silver.select(*SILVER_COLUMNS).schema).parquet(f"{state}/silver/after={last}")
+        batches = batches.where(F.col("batch_id") > last)
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return
+    decided, aside = decided_lines(batches)
+    steps = stored(upsert_steps(silver, decided), "upsert-steps")
+    write_change_version(upsert_changes(silver, steps, batches), f"{state}/changes")
+    by_batch = aside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+    by_batch.parquet(f"{state}/set_aside")
+    write_parquet(upserted(silver, steps), f"{state}/silver/after={newest}")
+    write_parquet(spark.createDataFrame([(newest,)], "batch_id bigint").coalesce(1), marks, "append")
+
+
+def silver_batch_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all incoming batches into silver and return the change rows, from which gold can be synced."""
+    state = run_folder(spark, "batch-upsert")
+    upsert_batches(spark, read_lake_table(spark, folder, "silver_orders"), type_batches(_raw(spark, folder)), state)
+    return read_change_log(spark, f"{state}/changes")
+
+
+SILVER_BATCH_UPSERT_SQL = TYPED_BATCHES_SQL + """
+, usable AS (
+  SELECT batch_id, exported_at, order_number, product_id,
+         {'order_number': order_number, 'order_date': order_date, 'qty_ordered': qty_ordered,
+          'unit_price': unit_price, 'status': status, 'product_id': product_id,
+          'product_line_id': product_line_id, 'country': country} AS line
+  FROM typed
+  WHERE batch_id IS NOT NULL AND order_number IS NOT NULL AND product_id IS NOT NULL AND qty_ordered IS NOT NULL
+    AND unit_price IS NOT NULL AND regexp_matches(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+    AND TRY_CAST(order_date AS DATE) IS NOT NULL
+), newest AS (
+  SELECT *, rank() OVER (PARTITION BY batch_id, order_number, product_id ORDER BY exported_at DESC NULLS LAST) AS age
+  FROM usable
+), decided AS (
+  SELECT batch_id, order_number, product_id, ANY_VALUE(line) AS line
+  FROM newest WHERE age = 1 GROUP BY ALL HAVING COUNT(DISTINCT line) = 1
+), steps AS (
+  SELECT *, LAG(line) OVER in_order AS earlier, row_number() OVER in_order AS step FROM decided
+  WINDOW in_order AS (PARTITION BY order_number, product_id ORDER BY batch_id)
+), held AS (
+  SELECT batch_id, order_number, product_id, earlier AS old FROM steps WHERE step > 1
+  UNION ALL
+  SELECT p.batch_id, p.order_number, p.product_id,
+         {'order_number': s.order_number, 'order_date': s.order_date, 'qty_ordered': s.qty_ordered,
+          'unit_price': s.unit_price, 'status': s.status, 'product_id': s.product_id,
+          'product_line_id': s.product_line_id, 'country': s.country}
+  FROM steps p JOIN silver_orders s ON s.order_number = p.order_number AND s.product_id = p.product_id
+  WHERE p.step = 1
+), counted AS (
+  SELECT p.batch_id, p.order_number, p.product_id, ANY_VALUE(p.line) AS line, COUNT(h.batch_id) AS n,
+         COUNT(h.batch_id) FILTER (WHERE h.old IS NOT DISTINCT FROM p.line) AS equal
+  FROM steps p LEFT JOIN held h USING (batch_id, order_number, product_id) GROUP BY ALL
+), changed AS (SELECT * FROM counted WHERE NOT (n = 1 AND equal = 1)
+), changes AS (
+  SELECT batch_id, line, CASE WHEN n = 0 THEN 'insert' ELSE 'update_postimage' END AS kind FROM changed
+  UNION ALL
+  SELECT batch_id, old, 'update_preimage' FROM changed JOIN held USING (batch_id, order_number, product_id)
+)
+SELECT line.order_number, line.order_date, line.qty_ordered, line.unit_price, line.status, line.product_id,
+       line.product_line_id, line.country, kind AS _change_type, batch_id + 1 AS _commit_version,
+       committed AS _commit_timestamp
+FROM changes JOIN (SELECT batch_id, MAX(exported_at) AS committed FROM typed GROUP BY batch_id) USING (batch_id)
+"""
