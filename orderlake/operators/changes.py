@@ -237,14 +237,13 @@ def apply_decided(
     """Apply already decided change rows (one per key, from :func:`decisive_changes`) to a snapshot.
 
     The decided keys of an incremental step are usually far fewer than the
-    snapshot rows; when Catalyst estimates them small they are broadcast,
-    so the snapshot is filtered where it is read and never shuffled.
+    snapshot rows; while they are few they are broadcast, so the snapshot is filtered where it is read and never shuffled.
     """
     from orderlake.operators.joins import lookup_join
 
     key_cols = decided.select(*[F.col(k).alias(f"_d_{k}") for k in keys])
     cond = [snapshot[k] == key_cols[f"_d_{k}"] for k in keys]
-    kept = lookup_join(snapshot, key_cols, cond, "left_anti")
+    kept = lookup_join(snapshot, key_cols, cond, "left_anti", count_rows=True)
     survivors = decided.filter(F.col("_change_type") != "delete")
     reshaped = shape(survivors) if shape else survivors.select(*snapshot.columns)
     return kept.unionByName(reshaped.select(*snapshot.columns))
@@ -344,7 +343,7 @@ def current_table(
     from orderlake.operators.joins import lookup_join
 
     def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only is None else lookup_join(rows, only, only.columns, "left_semi").select(*rows.columns)
+        return rows if only is None else lookup_join(rows, only, only.columns, "left_semi", count_rows=True).select(*rows.columns)
 
     mark = read_mark(spark, f"{state_path}/marks")
     if mark is None:

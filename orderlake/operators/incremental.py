@@ -50,36 +50,49 @@ def type_batches(raw: DataFrame) -> DataFrame:
     )
 
 
-def append_new_by_key(base: DataFrame, batch: DataFrame) -> DataFrame:
-    """Batch rows whose key equals no key of ``base``; null key parts always count as new."""
-    return new_keys(batch, base, ORDER_LINE_KEY)
+def append_new_by_key(base: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows whose key is neither in ``base`` nor in an earlier batch; null key parts always count as new.
+
+    All batches are decided in one pass: a new key enters with the first batch that has it.
+    """
+    fresh = new_keys(batches, base, ORDER_LINE_KEY)
+    first = fresh.dropna(subset=ORDER_LINE_KEY).groupBy(*ORDER_LINE_KEY).agg(F.min("batch_id").alias("_first"))
+    entered = F.col("_first").isNull() | (F.col("batch_id") == F.col("_first"))
+    return lookup_join(fresh, first, ORDER_LINE_KEY, "left").where(entered).select(*batches.columns)
 
 
 def append_new_by_row(
-    base: DataFrame, batch: DataFrame, columns=SILVER_COLUMNS, stamp: str = "exported_epoch"
+    base: DataFrame, batches: DataFrame, columns=SILVER_COLUMNS, stamp: str = "exported_epoch"
 ) -> DataFrame:
-    """Batch rows minus base rows as bags over ``columns``: a row k times in base and m in the batch adds max(m-k, 0).
+    """Rows of each batch that the table before it lacks, as bags over ``columns``.
+
+    A row k times in the table and m times in the batch adds max(m-k, 0), after
+    which the table has it max(k, m) times. So what a batch adds follows from the
+    copies in ``base`` and the most copies in an earlier batch, and all batches
+    are decided in one pass.
 
     ``stamp`` isn't compared; each row keeps its own. Of equal rows, those with
     the latest stamps are the new ones. Equal rows are counted before they are
-    numbered, so a row with very many copies stays one row per stamp until the
-    result, and only base rows that the batch has are counted.
+    numbered, so a row with very many copies stays one row per batch and stamp
+    until the result, and only base rows that the batches have are counted.
     """
-    rows = batch.groupBy(*columns, stamp).agg(F.count(F.lit(1)).alias("_copies"))
-    wanted = batch.select(*[F.col(c).alias(f"_w_{c}") for c in columns]).distinct()
+    rows = batches.groupBy(*columns, "batch_id", stamp).agg(F.count(F.lit(1)).alias("_copies"))
+    wanted = batches.select(*[F.col(c).alias(f"_w_{c}") for c in columns]).distinct()
     known = (
         lookup_join(base.select(*columns), wanted, [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in columns], "left_semi")
         .groupBy(*[F.col(c).alias(f"_b_{c}") for c in columns])
         .agg(F.count(F.lit(1)).alias("_known"))
     )
-    so_far = F.sum("_copies").over(Window.partitionBy(*columns).orderBy(stamp).rowsBetween(Window.unboundedPreceding, 0))
-    beyond = F.least(F.col("_copies"), F.col("_so_far") - F.coalesce("_known", F.lit(0)))
+    in_batch = Window.partitionBy(*columns, "batch_id").orderBy(stamp).rowsBetween(Window.unboundedPreceding, 0)
+    before_batch = Window.partitionBy(*columns).orderBy("batch_id").rangeBetween(Window.unboundedPreceding, -1)
+    table = F.greatest(F.coalesce("_known", F.lit(0)), F.coalesce("_earlier", F.lit(0)))
     return (
-        rows.withColumn("_so_far", so_far)
+        rows.withColumn("_so_far", F.sum("_copies").over(in_batch))
+        .withColumn("_earlier", F.max("_so_far").over(before_batch))
         .join(known, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in columns], "left")
-        .withColumn("_new", beyond)
+        .withColumn("_new", F.least(F.col("_copies"), F.col("_so_far") - table))
         .filter("_new > 0")
-        .select(*columns, stamp, F.explode(F.sequence(F.lit(1), F.col("_new"))).alias("_copy"))
+        .select(*columns, "batch_id", stamp, F.explode(F.sequence(F.lit(1), F.col("_new"))).alias("_copy"))
         .drop("_copy")
     )
 

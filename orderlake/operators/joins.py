@@ -15,12 +15,18 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(stats.sizeInBytes()))
 
 
+def counted_bytes(df: DataFrame) -> int:
+    """Size of a frame from its counted rows and the usual width of its column types; runs the frame's plan."""
+    return df.count() * df._jdf.schema().defaultSize()
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on,
     how: str = "inner",
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    count_rows: bool = False,
 ) -> DataFrame:
     """Join a large frame with a lookup frame, broadcasting the lookup only when it is small.
 
@@ -29,8 +35,14 @@ def lookup_join(
     large); otherwise the join is a shuffle join, and adaptive execution splits any
     partition that a hot key makes much larger than the rest, so one product
     holding a large share of the facts does not end up in a single task.
+
+    The estimate doesn't know what a filter or an aggregate leaves, so a few
+    rows of a large table count as large. With ``count_rows``, such a lookup is
+    counted before it is given up for a broadcast. This suits lookups that are
+    cheap to read, next to a shuffle of the facts.
     """
-    if estimated_bytes(lookup) <= limit_bytes:
+    small = estimated_bytes(lookup) <= limit_bytes
+    if small or (count_rows and counted_bytes(lookup) <= limit_bytes):
         lookup = F.broadcast(lookup)
     return facts.join(lookup, on, how)
 
@@ -46,6 +58,6 @@ def new_keys(incoming: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame
     wanted = incoming.select(*[F.col(k).alias(f"_wanted_{i}") for i, k in enumerate(keys)]).distinct()
     stored = base.select(*[F.col(k).alias(f"_known_{i}") for i, k in enumerate(keys)])
     same = [stored[f"_known_{i}"] == wanted[f"_wanted_{i}"] for i in range(len(keys))]
-    known = lookup_join(stored, wanted, same, "left_semi").distinct()
+    known = lookup_join(stored, wanted, same, "left_semi", count_rows=True).distinct()
     cond = [incoming[k] == known[f"_known_{i}"] for i, k in enumerate(keys)]
     return incoming.join(known, cond, "left_anti")

@@ -1,11 +1,11 @@
 """Jobs over incoming order-line batches: typing, export windows, quality, and appends.
 
-The appends apply batches in batch-id order to an order-lines table that
-is partitioned by batch id. Each batch is compared with the table as it
-stood before that batch (the base rows and the earlier batches' rows) and
-its new rows replace that batch's partition, so rerunning a batch after a
-stop rewrites the same rows instead of adding them twice. A record of
-applied batch ids lets a restart skip finished batches.
+The appends add batches to an order-lines table that is partitioned by
+batch id. Each batch counts as compared with the table as it stood before
+it, but all waiting batches are decided in one pass, so the table is read
+once however many there are. Their new rows replace their partitions, so a
+rerun after a stop rewrites the same rows instead of adding them twice. A
+record of applied batch ids lets a restart skip finished batches.
 """
 
 from __future__ import annotations
@@ -124,18 +124,19 @@ GROUP BY f.batch_id
 def apply_batches(
     spark: SparkSession, folder: str, state: str, pick_new: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Apply every batch not yet applied to the order-lines table below ``state``, in order, and return the table.
+    """Apply all batches not yet applied to the order-lines table below ``state`` and return the table.
 
-    ``pick_new(table, batch)`` chooses a batch's new rows. The table starts as
-    the silver order lines; a record of applied batches beside it, in which
-    null stands for that start, lets a later call with the same ``state`` go on
-    where this one ended or stopped.
+    ``pick_new(table, batches)`` chooses the waiting batches' new rows. The table
+    starts as the silver order lines; a record of applied batches beside it, in
+    which null stands for that start, lets a later call with the same ``state`` go
+    on where this one ended or stopped. Batches come with rising ids.
     """
     table_path = f"{state}/order_lines"
     applied_path = f"{state}/applied_batches"
 
-    def record(batch_id: int | None) -> None:
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("append").parquet(applied_path)
+    def record(batch_ids: list[int | None]) -> None:
+        marks = spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint")
+        marks.coalesce(1).write.mode("append").parquet(applied_path)
 
     applied = set()
     if path_exists(spark, applied_path):
@@ -145,26 +146,24 @@ def apply_batches(
             *SILVER_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("bigint").alias("created_date")
         )
         base.write.mode("overwrite").partitionBy("batch_id").parquet(table_path)
-        record(None)
+        record([None])
     typed = type_batches(_raw(spark, folder))
-    batch_ids = [r[0] for r in typed.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for batch_id in batch_ids:
-        if batch_id in applied:
-            continue
-        table = spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path)
-        before = table.filter(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
-        chosen = pick_new(before, typed.filter(F.col("batch_id") == batch_id))
-        stamped = with_load_stamp(
-            chosen.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "created_date", F.col("exported_epoch")
-        )
+    last = max((b for b in applied if b is not None), default=None)
+    waiting = typed if last is None else typed.filter(F.col("batch_id") > last)
+    batch_ids = [r[0] for r in waiting.where("batch_id is not null").select("batch_id").distinct().collect()]
+    table = spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path)
+    if batch_ids:
+        before = F.col("batch_id").isNull() if last is None else F.col("batch_id").isNull() | (F.col("batch_id") <= last)
+        chosen = pick_new(table.filter(before), waiting.where("batch_id is not null"))
         (
-            stamped.select(*ORDER_LINES_COLUMNS)
+            with_load_stamp(chosen, "created_date", F.col("exported_epoch"))
+            .select(*ORDER_LINES_COLUMNS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(table_path)
         )
-        record(int(batch_id))
+        record(sorted(batch_ids))
     return spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path).select(*ORDER_LINES_COLUMNS)
 
 

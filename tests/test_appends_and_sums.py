@@ -53,21 +53,31 @@ def test_new_keys_and_null_keys_are_appended(spark, folder):
     assert found == sorted([(1, None, 1, 21), (1, None, 1, 22), (1, 3, 1, 23), (1, 3, 1, 23), (2, 4, 1, 32)], key=str)
 
 
-def test_a_stopped_append_goes_on_with_the_next_batch(spark, folder):
-    whole = appended(batches.apply_batches(spark, folder, f"{folder}/whole", append_new_by_row))
+@pytest.mark.parametrize("pick_new", [append_new_by_row, append_new_by_key])
+def test_a_stopped_append_goes_on_with_the_next_batch(spark, folder, pick_new):
+    whole = appended(batches.apply_batches(spark, folder, f"{folder}/whole", pick_new))
     calls = []
 
-    def stop_at_second(table, batch):
-        calls.append(1)
+    def second_call_stops(table, waiting):
+        """The first call sees one batch only; the second leaves half of its rows and stops."""
+        calls.append(sorted(r[0] for r in waiting.select("batch_id").distinct().collect()))
+        if len(calls) == 1:
+            return pick_new(table, waiting)
         if len(calls) == 2:
+            half = waiting.limit(1).selectExpr(*SILVER_COLUMNS, "exported_epoch as created_date")
+            half.write.mode("append").parquet(f"{folder}/state/order_lines/batch_id=2")
             raise InterruptedError
-        return append_new_by_row(table, batch)
+        return pick_new(table, waiting)
 
+    first = spark.read.parquet(f"{folder}/order_batches.parquet").where("batch_id = 1")
+    spark.read.parquet(f"{folder}/silver_orders.parquet").write.parquet(f"{folder}/early/silver_orders.parquet")
+    first.write.parquet(f"{folder}/early/order_batches.parquet")
+    batches.apply_batches(spark, f"{folder}/early", f"{folder}/state", second_call_stops)
     with pytest.raises(InterruptedError):
-        batches.apply_batches(spark, folder, f"{folder}/state", stop_at_second)
-    assert appended(batches.apply_batches(spark, folder, f"{folder}/state", stop_at_second)) == whole
-    assert appended(batches.apply_batches(spark, folder, f"{folder}/state", stop_at_second)) == whole
-    assert len(calls) == 3
+        batches.apply_batches(spark, folder, f"{folder}/state", second_call_stops)
+    for _ in range(2):
+        assert appended(batches.apply_batches(spark, folder, f"{folder}/state", second_call_stops)) == whole
+    assert calls == [[1], [2], [2]]
 
 
 def test_no_price_is_cut_or_stops_a_sum(spark):

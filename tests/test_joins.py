@@ -40,3 +40,22 @@ def test_lookup_is_broadcast_only_under_the_limit(spark, scratch):
     for r in rows:
         by_qty.setdefault(r.qty, set()).add(r.category)
     assert by_qty == {1: {"toys"}, 2: {"toys"}, 3: {"books", "games"}, 4: {None}, 5: {None}}
+
+
+def test_few_rows_of_a_large_table_are_counted_and_broadcast(spark, scratch):
+    # Made-up log: one row of version 1 among very many of version 2.
+    log = spark.range(200_000).selectExpr("id AS key", "IF(id = 7, 1, 2) AS version")
+    log = _as_parquet(spark, log, os.path.join(scratch, "log"))
+    facts = _as_parquet(spark, spark.range(10).selectExpr("id AS key"), os.path.join(scratch, "facts"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = {}
+        for version, rows in ((1, 1), (2, 9)):
+            keys = log.where(f"version = {version}").select("key")
+            joined = lookup_join(facts, keys, "key", "left_semi", limit_bytes=10_000, count_rows=True)
+            plans[version] = _plan(joined)
+            assert joined.count() == rows
+        assert "BroadcastHashJoin" in plans[1] and "BroadcastHashJoin" not in plans[2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -139,12 +139,13 @@ def test_integer_text_is_strict(spark):
 
 
 def test_new_keys_equal_not_exists(spark, sf001):
-    from orderlake.operators.incremental import append_new_by_key, type_batches
+    from orderlake.operators.incremental import ORDER_LINE_KEY, type_batches
+    from orderlake.operators.joins import new_keys
     from orderlake.sources.lake import read_lake_table, register
 
     base = read_lake_table(spark, sf001, "silver_orders")
     batch = type_batches(read_lake_table(spark, sf001, "order_batches")).drop("exported_at", "exported_epoch")
-    by_join = append_new_by_key(base, batch)
+    by_join = new_keys(batch, base, ORDER_LINE_KEY)
     register(base, "base_lines")
     register(batch, "batch_lines")
     by_sql = spark.sql(
