@@ -237,7 +237,8 @@ def apply_decided(
     """Apply already decided change rows (one per key, from :func:`decisive_changes`) to a snapshot.
 
     The decided keys of an incremental step are usually far fewer than the
-    snapshot rows; while they are few they are broadcast, so the snapshot is filtered where it is read and never shuffled.
+    snapshot rows; while they are few they are broadcast, so the snapshot is
+    filtered where it is read and never shuffled.
     """
     from orderlake.operators.joins import lookup_join
 
