@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import lookup_join
+from orderlake.sinks.tables import stored
 
 CATEGORICAL = ("region", "category")
 
@@ -63,7 +64,11 @@ def delay_pipeline(reg_param: float = 0.05) -> Pipeline:
 
 
 def score_delays(examples: DataFrame, split: dt.datetime = dt.datetime(2024, 11, 1)) -> DataFrame:
-    """Train on orders created before ``split`` and score every example order created on or after it."""
+    """Train on orders created before ``split`` and score every example order created on or after it.
+
+    The fit reads its rows several times, so the examples are written once, not derived from the events each time.
+    """
+    examples = stored(examples, "delay-examples")
     boundary = F.lit(split).cast("timestamp")
     train = examples.filter(F.col("created_at") < boundary)
     held_out = examples.filter(F.col("created_at") >= boundary)
