@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -19,6 +22,24 @@ def run_available(writer: DataStreamWriter, timeout_seconds: int | None = None)
     return query
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB on the executors' disks, not in their heaps.
+
+    For state that grows with the number of orders. A stream that has a
+    checkpoint stays with the store it began with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def write_batch_partition(batch: DataFrame, path: str, batch_id: int, column: str = "_batch") -> None:
     """Write one micro-batch's rows into its own partition, replacing an earlier attempt of that batch.
 
