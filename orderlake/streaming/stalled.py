@@ -2,78 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlake.streaming.runner import run_available
+from orderlake.session import path_exists
+from orderlake.streaming.runner import run_available, state_on_disk, write_batch_partition
 
 ALERT_SCHEMA = "order_id string, opened_at timestamp, last_step string, resolved_at timestamp"
 # Steps that an order without a delivery can have reached, in order.
 STEPS = ("ORDER_CREATED", "PAYMENT_CONFIRMED", "ORDER_PACKED", "ORDER_SHIPPED", "ORDER_RETURNED")
 DELIVERED = "ORDER_DELIVERED"
-HOUR_MICROS = 3_600_000_000
 
 
-def stalled_order_alerts(events: DataFrame, wait_hours: int = 48, disorder_hours: int = 1) -> DataFrame:
-    """A row per order with no delivery loaded within ``wait_hours`` of its creation, and another when it comes after all.
+def first_loads(events: DataFrame) -> DataFrame:
+    """Per order, when each step was first loaded, in a column named like the step, and the ``newest`` load time.
 
-    Only load times count. Per order, the state keeps when each step was first
-    loaded; so copies change nothing, and a timer raises the alert without
-    another event of the order. Times pass with the newest load time less
-    ``disorder_hours``, by which rows may arrive out of order; rows without an
-    order id or a load time are left out.
+    Rows without an order id or a load time are left out.
     """
-    limit = wait_hours * HOUR_MICROS
-
-    def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first, told = ({}, 0) if not state.exists else _read(state.get)
-        if not state.hasTimedOut:
-            for part in parts:
-                for step, loaded in part.groupby("event_type")["loaded"].min().items():
-                    first[step] = min(int(loaded), first.get(step, int(loaded)))
-        opened, delivered = first.get(STEPS[0]), first.get(DELIVERED)
-        alerts = []
-        if opened is not None and (delivered is None or delivered > opened + limit):
-            deadline, now = opened + limit, state.getCurrentWatermarkMs()
-            if told == 0 and not state.hasTimedOut and deadline // 1000 >= now:
-                state.setTimeoutTimestamp(max(deadline // 1000, now + 1))
-            elif told == 0 or (told == 1 and delivered is not None):
-                reached = [step for step in STEPS if first.get(step, deadline + 1) <= deadline]
-                alerts = [(key[0], opened, reached[-1], delivered)]
-                told = 1 if delivered is None else 2
-        state.update((list(first), list(first.values()), told))
-        if alerts:
-            found = pd.DataFrame(alerts, columns=["order_id", "opened_at", "last_step", "resolved_at"])
-            for column in ("opened_at", "resolved_at"):
-                found[column] = pd.to_datetime(found[column].astype("Int64"), unit="us")
-            yield found
-
-    watched = events.where("order_id is not null and ingested_at is not null").withWatermark(
-        "ingested_at", f"{disorder_hours} hours"
-    )
     return (
-        watched.select("order_id", F.coalesce("event_type", F.lit("")).alias("event_type"), "ingested_at",
-                       F.unix_micros("ingested_at").alias("loaded"))
+        events.where("order_id is not null and ingested_at is not null")
         .groupBy("order_id")
-        .applyInPandasWithState(
-            follow, ALERT_SCHEMA, "steps array<string>, loaded array<bigint>, told int", "append", GroupStateTimeout.EventTimeTimeout
+        .agg(
+            *(F.min(F.when(F.col("event_type") == step, F.col("ingested_at"))).alias(step) for step in (*STEPS, DELIVERED)),
+            F.max("ingested_at").alias("newest"),
         )
     )
 
 
-def _read(state: tuple) -> tuple[dict[str, int], int]:
-    steps, loaded, told = state
-    return dict(zip(steps, loaded)), told
+def write_stalled_orders(
+    events: DataFrame, table_path: str, checkpoint: str, wait_hours: int = 48, disorder_hours: int = 1
+) -> None:
+    """Append a row per order with no delivery loaded within ``wait_hours`` of its creation, and another when it comes after all.
 
-
-def write_stalled_orders(events: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Append the alerts of newly landed events to a parquet table, each one once."""
-    alerts = stalled_order_alerts(events).writeStream.format("parquet").outputMode("append")
-    run_available(alerts.option("checkpointLocation", checkpoint).option("path", table_path))
+    Only load times count. The stream's state keeps for good when each step of an
+    order was first loaded, so copies change nothing. Orders whose time has not run
+    out wait in a table beside ``table_path``, which every micro-batch looks through
+    and writes anew; so an alert needs no other event of its order. Times pass with
+    the newest load time less ``disorder_hours``, by which rows may arrive out of
+    order. A micro-batch that runs again replaces its own rows.
+    """
+    spark = events.sparkSession
+    waiting_path, times_path = f"{table_path.rstrip('/')}_waiting", f"{table_path.rstrip('/')}_times"
+    if not path_exists(spark, table_path):
+        write_batch_partition(spark.createDataFrame([], ALERT_SCHEMA), table_path, -1)
+    loads = first_loads(events)
+    steps = [*STEPS, DELIVERED]
+    waiting_schema = ", ".join(["order_id string", *(f"{step} timestamp" for step in steps), "_batch bigint"])
+    deadline = F.col(STEPS[0]) + F.expr(f"interval {wait_hours} hours")
+
+    def follow(touched: DataFrame, batch_id: int) -> None:
+        touched.persist()
+        write_batch_partition(touched.agg(F.max("newest").alias("newest")), times_path, batch_id)
+        newest = spark.read.schema("newest timestamp, _batch bigint").parquet(times_path).where(F.col("_batch") <= batch_id)
+        now = newest.agg(F.max("newest") - F.expr(f"interval {disorder_hours} hours"))
+        orders = touched.select("order_id", *steps)
+        if path_exists(spark, waiting_path):
+            waiting = spark.read.schema(waiting_schema).parquet(waiting_path).where(F.col("_batch") == batch_id - 1)
+            orders = orders.unionByName(waiting.drop("_batch")).groupBy("order_id").agg(*(F.min(step).alias(step) for step in steps))
+        late = orders.where(F.col(DELIVERED).isNull() | (F.col(DELIVERED) > deadline)).crossJoin(F.broadcast(now.toDF("now")))
+        write_batch_partition(late.where(deadline >= F.col("now")).drop("now"), waiting_path, batch_id)
+
+        reached = F.array_compact(F.array(*(F.when(F.col(step) <= deadline, F.lit(step)) for step in STEPS)))
+        stalled = late.where(deadline < F.col("now")).select(
+            "order_id", F.col(STEPS[0]).alias("opened_at"), F.element_at(reached, -1).alias("last_step"), F.col(DELIVERED).alias("resolved_at")
+        )
+        alerts = spark.read.schema(f"{ALERT_SCHEMA}, _batch bigint").parquet(table_path).where(F.col("_batch") < batch_id)
+        told = alerts.groupBy("order_id").agg(F.count("resolved_at").alias("resolved"))
+        news = F.col("resolved").isNull() | ((F.col("resolved") == 0) & F.col("resolved_at").isNotNull())
+        write_batch_partition(stalled.join(told, "order_id", "left").where(news).drop("resolved"), table_path, batch_id)
+        touched.unpersist()
+
+    with state_on_disk(spark):
+        run_available(loads.writeStream.outputMode("update").foreachBatch(follow).option("checkpointLocation", checkpoint))
 
 
 def stalled_orders(alerts: DataFrame) -> DataFrame:

@@ -34,3 +34,11 @@ def test_alerts_come_once_and_late_deliveries_resolve_them(spark, scratch):
         found = {r.order_id: (r.last_step, r.resolved_at) for r in stalled.stalled_orders(alerts).collect()}
         assert found == (expected if i >= 2 else {})
     assert alerts.count() == 3
+
+
+def test_loads_are_compared_without_a_python_call_per_order(spark):
+    events = spark.createDataFrame(_rows(("a", "ORDER_CREATED", 0), ("a", "ORDER_CREATED", 1), ("a", "ORDER_DELIVERED", 2)), SCHEMA)
+    loads = stalled.first_loads(events)
+    assert "InPandas" not in loads._jdf.queryExecution().toString()
+    (row,) = loads.collect()
+    assert (row.ORDER_CREATED, row.ORDER_DELIVERED, row.newest) == (START, START + dt.timedelta(hours=2), START + dt.timedelta(hours=2))
