@@ -58,9 +58,9 @@ def products(groups: DataFrame, centre: np.ndarray) -> np.ndarray:
         yield [np.flatnonzero(met), total[met]]
 
     parts = map_matrices(groups, multiply, "row int, sums array<double>").repartition("row")
+    found = map_matrices(parts, add, "row int, sums array<double>").toArrow()  # in one job, however many tasks add
     total = np.zeros((size, size))
-    for found in map_matrices(parts, add, "row int, sums array<double>").toLocalIterator():
-        total[found.row] = found.sums
+    total[found["row"].to_numpy()] = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     return total
 
 

@@ -81,6 +81,23 @@ def test_whitening_without_variance(spark):
     assert {r.component for r in whitening.whiten(frame.where("vec_id in (1, 2, 3)")).collect()} == {1, 2}
 
 
+def test_matrices_are_added_in_one_job_however_many_tasks_there_are(spark):
+    rows = spark.range(40).selectExpr("id % 3 + 1 as weight", "array(id, id * id % 7, 1) as x")
+    context, before = spark.sparkContext, {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", 30)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    context.setJobGroup("matrix-products", "")
+    try:
+        total = whitening.products(rows, np.array([1.0, 2.0, 3.0]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    plain = np.array([[1, k - 1, k * k % 7 - 2, -2] for k in range(40)], float)
+    assert np.array_equal(total, (plain * np.array([[k % 3 + 1] for k in range(40)])).T @ plain)
+    assert len(context.statusTracker().getJobIdsForGroup("matrix-products")) == 1
+
+
 def plain_collocations(rows, least, top):
     """The same phrases by direct counting."""
     counts = Counter()
