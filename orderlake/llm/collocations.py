@@ -15,6 +15,7 @@ the other phrases only. Pairs that share a bin cost time, but change no count.
 from __future__ import annotations
 
 import itertools
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.frames import documents, map_partitions, stored
 
-# Words that a task counts at a time.
-CHUNK_WORDS = 4_000_000
+# Words that a task counts at a time. Counting takes some 50 bytes a word.
+CHUNK_WORDS = 1_000_000
 # The bins of word pairs take 2^27 bits, 16 MB, in every task.
 BIN_BITS = 27
 
@@ -55,30 +56,44 @@ class _Numbers(dict):
 
 
 class Chunk:
-    """The words of some texts as numbers, with 0 between pieces; equal words of two languages differ."""
-
-    def __init__(self, texts: list[tuple[str, list[bytes]]]):
-        numbers = itertools.count(1)
-        known: dict[str, _Numbers] = defaultdict(lambda: _Numbers(numbers))
-        parts = [np.zeros(1, np.int64)]
-        for lang, words in texts:
-            parts += [np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words)), parts[0]]
-        self.ids = np.concatenate(parts)
-        size = next(numbers)
+    """The words of some texts as numbers, with 0 between pieces; equal words of two languages differ.
+
+    A text's words are numbered as it is added, so only distinct words are kept.
+    """
+
+    def __init__(self):
+        self.numbers = itertools.count(1)
+        self.known: dict[str, _Numbers] = defaultdict(lambda: _Numbers(self.numbers))
+        self.places = array("i", [0])
+
+    def add(self, lang: str, text: str | None) -> None:
+        self.places.extend(map(self.known[lang].__getitem__, words_of(text)))
+        self.places.append(0)
+
+    def finish(self) -> Chunk:
+        """List the words and languages by number, once all texts are added."""
+        self.ids = np.frombuffer(self.places, np.int32)
+        size = next(self.numbers)
         self.words: list[bytes] = [b""] * size
         self.langs: list[str] = [""] * size
-        for lang, found in known.items():
+        for lang, found in self.known.items():
             for word, number in found.items():
                 if number:
                     self.words[number], self.langs[number] = word, lang
+        self.known.clear()
+        return self
 
     def pair_bins(self) -> np.ndarray:
         """The bin of the pair that begins at each word; -1 where a piece ends."""
         seeds = {lang: xxhash.xxh64_intdigest(lang.encode()) for lang in set(self.langs)}
         hashes = np.array([xxhash.xxh64_intdigest(w, seeds[lang]) for w, lang in zip(self.words, self.langs)], np.uint64)
         first, second = self.ids[:-1], self.ids[1:]
-        mixed = (hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]) * np.uint64(0xD6E8FEB86659FD93)
-        return np.where((first > 0) & (second > 0), (mixed >> np.uint64(64 - BIN_BITS)).astype(np.int64), -1)
+        mixed = hashes[first]
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed += hashes[second]
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        mixed >>= np.uint64(64 - BIN_BITS)
+        return np.where((first > 0) & (second > 0), mixed.astype(np.int32), np.int32(-1))
 
     def phrases(self, frequent: np.ndarray, most_words: int) -> Iterator[dict[str, pa.Array]]:
         """Counts of the words, and of the longer phrases whose pairs all lie in frequent bins."""
@@ -89,7 +104,7 @@ class Chunk:
         count = np.bincount(ids, minlength=size)[1:]
         yield {"lang": langs[1:], "phrase": words[1:], "a": pa.array(count)}
         places = np.flatnonzero(joined)
-        codes = ids[places] * size + ids[places + 1]
+        codes = ids[places].astype(np.int64) * size + ids[places + 1]
         for n in range(2, most_words + 1):
             _, first, place, count = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
             starts = places[first]
@@ -102,15 +117,14 @@ class Chunk:
 
 
 def _chunks(slices: Iterator[dict[str, list]]) -> Iterator[Chunk]:
-    texts, n_words = [], 0
+    chunk = Chunk()
     for rows in slices:
         for lang, text in zip(rows["lang"], rows["text"]):
-            texts.append((lang, words_of(text)))
-            n_words += len(texts[-1][1])
-            if n_words >= CHUNK_WORDS:
-                yield Chunk(texts)
-                texts, n_words = [], 0
-    yield Chunk(texts)
+            chunk.add(lang, text)
+            if len(chunk.places) >= CHUNK_WORDS:
+                yield chunk.finish()
+                chunk = Chunk()
+    yield chunk.finish()
 
 
 def frequent_bins(texts: DataFrame, least: int) -> np.ndarray:

@@ -16,6 +16,8 @@ from orderlake.session import run_folder
 SLICE_ROWS = 256
 # Rows that Spark hands to a task's Python process at a time. Its default of 10,000 texts takes tens of MB, several times over.
 BATCH_ROWS = 1024
+# Rows that a task's Python process hands back at a time, which Spark holds outside of its heap.
+RESULT_ROWS = 65536
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +46,8 @@ def map_partitions(
             for start in range(0, batch.num_rows, SLICE_ROWS)
         )
         for columns in function(slices):
-            yield pa.RecordBatch.from_pydict(columns, schema=arrow)
+            found = pa.RecordBatch.from_pydict(columns, schema=arrow)
+            yield from (found.slice(start, RESULT_ROWS) for start in range(0, found.num_rows, RESULT_ROWS))
 
     frame.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return frame.mapInArrow(run, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,19 @@ def test_matrices_are_added_in_one_job_however_many_tasks_there_are(spark):
     assert len(context.statusTracker().getJobIdsForGroup("matrix-products")) == 1
 
 
+def test_counting_keeps_distinct_words_only():
+    # Made-up text: a few words, each very often.
+    text = " ".join(f"word{k % 50}" for k in range(10_000))
+    rows = {"lang": ["en"] * 90, "text": [text] * 90}
+    tracemalloc.start()
+    try:
+        (chunk,) = collocations._chunks(iter([rows]))
+        assert len(chunk.pair_bins()) == 90 * 10_001 and len(chunk.words) == 51
+        assert tracemalloc.get_traced_memory()[1] < 35_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def plain_collocations(rows, least, top):
     """The same phrases by direct counting."""
     counts = Counter()
