@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,22 +22,43 @@ def run_available(writer: DataStreamWriter, timeout_seconds: int | None = None)
     return query
 
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+@contextmanager
+def _options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """The session has these options inside, and its own again afterwards."""
+    before = {key: spark.conf.get(key) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams that start inside keep their state in RocksDB on the executors' disks, not in their heaps.
 
     For state that grows with the number of orders. A stream that has a
     checkpoint stays with the store it began with.
     """
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    store = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return _options(spark, {"spark.sql.streaming.stateStore.providerClass": store})
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams that run inside deal their files to a few tasks per core, for files of a few lines each.
+
+    Otherwise Spark looks up to 10,000 files up in as many tasks, and reads only
+    some 30 files per task, each of which writes a file of its own.
+    """
+    return _options(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+            # Opening a file counts as much as reading this many bytes.
+            "spark.sql.files.openCostInBytes": "128k",
+        },
+    )
 
 
 def write_batch_partition(batch: DataFrame, path: str, batch_id: int, column: str = "_batch") -> None:

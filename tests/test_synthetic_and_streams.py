@@ -64,6 +64,17 @@ def test_bronze_stream_reads_each_file_once(spark, scratch):
     assert rows["e3"].source_file == "dt=2/b.jsonl"
 
 
+def test_bronze_stream_reads_many_small_files_in_few_tasks(spark, scratch):
+    # Made-up event records, one per file, in a folder that is named by its URI.
+    landing, table, checkpoint = (f"file://{scratch}/{p}" for p in ("landing", "bronze", "ck"))
+    for i in range(1000):
+        _land(os.path.join(scratch, "landing"), f"{i}.jsonl", [{"event_id": f"e{i}"}])
+    streams.ingest_bronze_events(spark, landing, table, checkpoint)
+    bronze = spark.read.parquet(table)
+    assert {(r.event_id, r.source_file) for r in bronze.collect()} == {(f"e{i}", f"{i}.jsonl") for i in range(1000)}
+    assert len(bronze.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_order_status_state_counts_late_and_repeated_events(spark, scratch):
     # Made-up events of one order: the delivery arrives before the shipment, and twice.
     schema = ("event_id string, event_type string, event_timestamp string, order_id string, user_id string, "
