@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.frames import documents, map_partitions, map_slices, stored
 from orderlake.operators.components import connected_components
+from orderlake.operators.joins import part_by_hash
 
 BITS = 64
 FAN = 16
@@ -243,9 +244,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: i
     named = docs.withColumns({"_hash": F.xxhash64("text")}).withColumn(
         "_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("_hash").alias("text_hash"))
     )
-    once = named.join(others, named["_row"] == others["row"], "left_anti")
-    repeated = named.join(others.where("kept"), named["_row"] == others["row"], "left_semi").dropDuplicates(["_row"])
-    return once.unionByName(repeated).select(*docs.columns)
+    # Texts stay where they are, but for those of spare rows and a few that the filter can't tell from them.
+    doubtful, once = part_by_hash(named, F.xxhash64("_row"), others.select(F.xxhash64("row")))
+    checked = doubtful.join(others, doubtful["_row"] == others["row"], "left").where("kept is null or kept")
+    return once.unionByName(checked.select(*once.columns).dropDuplicates(["_row"])).select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

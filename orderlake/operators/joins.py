@@ -1,12 +1,14 @@
-"""Join helpers: size-checked broadcast lookups, key-based new-row detection."""
+"""Join helpers: size-checked broadcast lookups, key-based new-row detection, and a filter that keeps wide rows out of joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest estimated size, in bytes, of a side that is broadcast to every task.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Largest filter of ``part_by_hash``, in numbers of 64 bits: 8 MB.
+FILTER_WORDS = 1 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -61,3 +63,31 @@ def new_keys(incoming: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame
     known = lookup_join(stored, wanted, same, "left_semi", count_rows=True).distinct()
     cond = [incoming[k] == known[f"_known_{i}"] for i, k in enumerate(keys)]
     return incoming.join(known, cond, "left_anti")
+
+
+def part_by_hash(facts: DataFrame, hashed: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``hashed`` number may be among ``hashes``, and those where it surely isn't.
+
+    For wide rows of which few have a match: only the first part has to go
+    through a join. Every task gets a Bloom filter of 16 bits per hash, which
+    lets about one in 70 other rows into the first part, and more once the
+    filter has its largest size. ``hashes`` has one column of longs and is read twice.
+    """
+    words = min(FILTER_WORDS, hashes.count() // 4 + 1)
+
+    def places(number: Column) -> list[Column]:
+        return [F.pmod(part, F.lit(64 * words)) for part in (number, F.shiftright(number, 32))]
+
+    place = hashes.select(F.explode(F.array(*places(F.col(hashes.columns[0])))).alias("place"))
+    marks = place.select(
+        F.shiftright("place", 6).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(63).cast("int")).alias("bits"),
+    )
+    blank = facts.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    filled = marks.unionAll(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bloom = F.broadcast(filled.agg(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("_filter")))
+    first, second = (
+        F.getbit(F.get("_filter", F.shiftright(place, 6).cast("int")), place.bitwiseAND(63).cast("int")) == 1
+        for place in places(hashed)
+    )
+    return facts.join(bloom, first & second, "left_semi"), facts.join(bloom, first & second, "left_anti")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from orderlake.operators.joins import lookup_join
+from pyspark.sql import functions as F
+
+from orderlake.operators.joins import lookup_join, part_by_hash
 
 
 def _plan(df) -> str:
@@ -59,3 +61,14 @@ def test_few_rows_of_a_large_table_are_counted_and_broadcast(spark, scratch):
         assert "BroadcastHashJoin" in plans[1] and "BroadcastHashJoin" not in plans[2]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_part_by_hash_leaves_few_rows_without_a_match_to_join(spark):
+    facts = spark.range(20000).withColumn("text", F.lit("wide"))
+    hashes = facts.where("id % 10 = 3").select(F.xxhash64("id"))
+    possible, others = part_by_hash(facts, F.xxhash64("id"), hashes)
+    found = {r.id for r in possible.collect()}
+    assert found >= set(range(3, 20000, 10)) and len(found) < 2600
+    assert {r.id for r in others.collect()} == set(range(20000)) - found
+    none, everything = part_by_hash(facts, F.xxhash64("id"), hashes.limit(0))
+    assert none.count() == 0 and everything.count() == 20000
