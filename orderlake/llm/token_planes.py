@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,11 +36,11 @@ BLOCK_IDS = 16384
 CHUNK_IDS = 262144
 END_ID = 1
 ZSTD_LEVEL = 3
-# Encoded words that a process remembers; beyond them, it keeps those of the latest texts.
+# Encoded words that a process remembers from its latest texts, and as many from those before.
 KNOWN_WORDS = 300_000
 JOINED_WORDS = 50
-# A comma or full stop between a letter or digit and white space.
-LAST_MARK = re.compile(rb"[,.](?=\s|$)(?<=[a-z0-9].)")
+# Punctuation between a letter or digit and white space.
+LAST_MARKS = r"([a-z0-9])([!-/:-@\[-`{-~]+)(\s|$)"
 
 CHUNKS = (
     "shard int, first long, n_ids long, plane_bits int, doc_ids array<long>, lengths array<long>, "
@@ -75,9 +76,10 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        # Words of a-z alone go straight to the merge rules: normalising and splitting don't change them.
-        # That needs ids that tell where a word ends.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        # Ids that tell where a word ends part the ids of joined words at little cost.
+        # Words of a-z alone go straight to the merge rules then: normalising and splitting don't change them.
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.plain = None
         if suffix:
@@ -87,47 +89,72 @@ class WordEncoder:
             self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [self._words(text or "") for text in texts]
-        new: set[bytes] = set()
-        for words in split:
-            new |= set(words).difference(self.known)
-        plain = [word for word in new if self.plain and word.isalpha() and word.islower()]
-        self._learn_plain(plain)
-        self._learn(list(new.difference(plain)))
-        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
-        if len(self.known) > KNOWN_WORDS:  # common words are among the latest ones
-            self.known = {word: self.known[word] for words in split for word in words}
-        return found
-
-    def _learn_plain(self, words: list[bytes]) -> None:
+        split = self._words(texts)
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        new = [k for k, found in enumerate(ids) if found is None]
+        self._learn([distinct[k] for k in new])
+        for k in new:
+            ids[k] = self.known[distinct[k]]
+        ids = pa.array(ids, pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()] // ID_BYTES
+        found = np.frombuffer(data or b"", "<u4", ends[-1])
+        if len(self.known) > KNOWN_WORDS:  # common words come back from the older ones
+            self.known, self.older = {}, self.known
+        return [found[low:high] for low, high in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words to the known ones, each by the cheapest way that gives its ids."""
+        letters, plain, others = [], [], []
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            elif not self.plain or not word.isalpha():
+                others.append(word)
+            elif word.isascii() and word.islower():
+                plain.append(word)
+            else:
+                letters.append(word)
+        others += self._learn_joined(self.plain, plain)
+        others += self._learn_joined(self.tokenizer, letters)
+        self._learn_by_place(others)
+
+    def _learn_joined(self, tokenizer: Tokenizer, words: list[str]) -> list[str]:
+        """Encode words of letters, joined to longer texts; give back those whose last ids don't part them."""
         parts = [words[k : k + JOINED_WORDS] for k in range(0, len(words), JOINED_WORDS)]
-        texts = [b" ".join(part).decode() for part in parts]
-        for part, found in zip(parts, self.plain.encode_batch_fast(texts, add_special_tokens=False) if parts else ()):
+        texts, left = [" ".join(part) for part in parts], []
+        for part, found in zip(parts, tokenizer.encode_batch_fast(texts, add_special_tokens=False) if parts else ()):
             ids = np.array(found.ids, "<u4")
-            self._keep(part, ids, np.flatnonzero(self.ends[ids]) + 1)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words as one text, which costs less than each alone, and part the ids by their place in it."""
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(part):
+                self._keep(part, ids, ends)
+            else:  # lower case or normal form added a mark that is no letter, which parts a word
+                left += part
+        return left
+
+    def _learn_by_place(self, words: list[str]) -> None:
+        """Encode words as longer texts, and part the ids by their place in them."""
         for k in range(0, len(words), JOINED_WORDS):
             part = words[k : k + JOINED_WORDS]
-            texts = [word.decode() for word in part]
-            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            ends = np.cumsum([len(text) + 1 for text in texts])
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ends = np.cumsum([len(word) + 1 for word in part])
             starts = np.array([start for start, _ in found.offsets], np.int64)
             self._keep(part, np.array(found.ids, "<u4"), np.searchsorted(starts, ends))
 
-    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
         data, low = ids.tobytes(), 0
         for word, high in zip(words, (ends * ID_BYTES).tolist()):
             self.known[word] = data[low:high]
             low = high
 
     @staticmethod
-    def _words(text: str) -> list[bytes]:
-        data = text.encode()
-        if b"<|" not in data:  # a marker such as <|endoftext|> is one token only as it is written
-            data = LAST_MARK.sub(rb" \g<0>", data.lower())
-        return data.split()
+    def _words(texts: list[str | None]) -> pa.ListArray:
+        whole = pa.array([text or "" for text in texts], pa.large_string())
+        parted = pc.replace_substring_regex(pc.ascii_lower(whole), LAST_MARKS, r"\1 \2\3")
+        # A marker such as <|endoftext|> is one token only as it is written.
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(whole, "<|"), whole, parted))
 
 
 @functools.cache

@@ -184,6 +184,21 @@ def test_token_files_give_back_the_ids(spark, docs, none, scratch):
     assert token_planes.token_checksums(spark, f"{scratch}/none").count() == 0
 
 
+def test_common_words_are_encoded_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(token_planes, "KNOWN_WORDS", 40)
+    encoder, direct, learned = token_planes.WordEncoder(path), Tokenizer.from_file(path), []
+    keep = encoder._keep
+    monkeypatch.setattr(encoder, "_keep", lambda words, *ids: (learned.extend(words), keep(words, *ids)))
+    common = ["The ship's late (again), isn't it?!", "caf\u00e9, \u0130zmir 42.", "<|endoftext|> The end.", " \t", None]
+    for k in range(5):
+        rare = [" ".join(chr(97 + k) + chr(97 + i % 26) + "q" * (1 + i // 26) for i in range(50))]  # made up for the test
+        for texts in (common, rare):
+            for text, ids in zip(texts, encoder.encode(texts)):
+                assert ids.tolist() == direct.encode(text or "", add_special_tokens=False).ids
+    assert len(learned) == len(set(learned)) > 250
+
+
 def test_mixing_meets_its_targets(docs, none):
     # The very long text is the only prose; its source can't meet its own target and that of prose at once.
     even = docs.where("doc_id is null or doc_id != 64")
